@@ -42,9 +42,10 @@ def month_boundaries(start: Column, end: Column) -> Column:
 
 
 def id_from_url(col: Column, start: int = 62, width: int = 8) -> Column:
-    """Integer id written at a fixed offset of a URL; non-numeric gives null."""
-    piece = F.substring(col, start, width)
-    return F.when(piece.rlike(r"^[0-9]+$"), piece.cast("bigint"))
+    """Integer id written at a fixed offset of a URL: the leading digits of the
+    ``width`` characters from ``start``; non-numeric gives null."""
+    digits = F.regexp_extract(F.substring(col, start, width), r"^([0-9]+)", 1)
+    return F.when(digits != "", digits.cast("bigint"))
 
 
 def normalize_units(value: Column, unit: Column) -> Column:
