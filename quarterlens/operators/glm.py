@@ -169,6 +169,15 @@ class Design:
                 betas[k] = betas[k] + step
                 if it == MAX_ITER:
                     done[k] = LogitFit(names, betas[k], cov, ll, n, it, False)
+        for k in range(len(specs)):
+            if k not in done:
+                names = [self.names[p] for p in specs[k].active]
+                if best[k] is not None:
+                    done[k] = LogitFit(names, best[k][1], best[k][3], best[k][0], 0, MAX_ITER, False)
+                else:
+                    size = len(specs[k].active)
+                    done[k] = LogitFit(names, betas[k], np.full((size, size), np.nan), float("nan"), 0,
+                                       MAX_ITER, False)
         return [done[k] for k in range(len(specs))]
 
     def fit(self, active: list[str] | None = None) -> LogitFit:
