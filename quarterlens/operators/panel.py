@@ -270,11 +270,18 @@ def array_mean(arr: Column) -> Column:
     return F.when(n > 0, F.aggregate(arr, F.lit(0.0), lambda a, x: a + x) / n)
 
 
+def centered_ss(arr: Column) -> Column:
+    """Sum of squared deviations from the mean in one pass: sums are shifted by the
+    first element, so no per-element mean is recomputed and large levels do not cancel."""
+    x1 = F.element_at(arr, 1)
+    s1 = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - x1))
+    s2 = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - x1) * (x - x1))
+    return F.when(F.size(arr) > 0, F.greatest(s2 - s1 * s1 / F.size(arr), F.lit(0.0)))
+
+
 def array_sd(arr: Column) -> Column:
     n = F.size(arr)
-    m = array_mean(arr)
-    ss = F.aggregate(arr, F.lit(0.0), lambda a, x: a + (x - m) * (x - m))
-    return F.when(n > 1, F.sqrt(ss / (n - 1)))
+    return F.when(n > 1, F.sqrt(centered_ss(arr) / (n - 1)))
 
 
 def mad_about(arr: Column, center: Column) -> Column:
@@ -334,8 +341,7 @@ def shapiro_w(xs: Column, a: Column) -> Column:
     num = F.aggregate(
         F.sequence(F.lit(1), F.size(a)), F.lit(0.0),
         lambda acc, i: acc + F.element_at(a, i) * (F.element_at(xs, n + 1 - i) - F.element_at(xs, i)))
-    mean = array_mean(xs)
-    ssq = F.aggregate(xs, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    ssq = centered_ss(xs)
     return F.least(num * num / ssq, F.lit(1.0))
 
 
