@@ -89,7 +89,7 @@ def series_pacf(spark: SparkSession, tables_dir: str, lags: int = 10) -> DataFra
                 usable = [None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
                           for v in list(acf)[: max(0, min(lags, int(n) - 1))]]
                 for k, v in enumerate(TS.pacf_from_acf(usable), start=1):
-                    out.append((ent, item, k, v, 1.96 / math.sqrt(n) if v is not None else None))
+                    out.append((ent, item, k, v, 1.96 / math.sqrt(n)))
             yield pd.DataFrame(out, columns=["entity", "item", "lag", "pacf", "band"])
 
     return s.mapInPandas(run, "entity bigint, item string, lag int, pacf double, band double")
