@@ -1,8 +1,9 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
 A text is a bag of words, each weighted by its number of occurrences. For each of `SAMPLES` draws,
-a word gets two gamma variates and a uniform one, derived from its hash; they fix a level just below
-its weight and a priority, and the word of lowest priority is the sample, together with its level.
+a word gets two gamma variates and a uniform one, all from the bits of one hash; they fix a level just
+below its weight and a priority, and the word of lowest priority is the sample, together with its
+level. Gamma variates are read from a table of quantiles, which takes a tenth of the time of logarithms.
 Two texts give the same sample with a probability equal to the generalised Jaccard similarity of
 their weights, the sum of smaller weights over the sum of larger ones. So the share of equal samples
 estimates that similarity, and equal texts have equal fingerprints.
@@ -15,6 +16,7 @@ a shuffle of words.
 from __future__ import annotations
 
 from functools import reduce
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -22,22 +24,35 @@ from quarterlens.llm.tables import number_rows, stored
 from quarterlens.session import read_table
 
 SAMPLES = 16
-
-
-def _uniform(h: Column, skip: int, bits: int) -> Column:
-    """A number in (0, 1) from some bits of a hash."""
-    return (F.shiftrightunsigned(h, skip).bitwiseAND((1 << bits) - 1) + F.lit(0.5)) / F.lit(float(1 << bits))
-
-
-def _sample(term: Column, weight: Column, draw: int) -> Column:
-    """Priority and identity of a weighted term in one draw; null without weight."""
-    a, b = F.xxhash64(term, F.lit(2 * draw)), F.xxhash64(term, F.lit(2 * draw + 1))
-    step = -F.ln(_uniform(a, 0, 32) * _uniform(a, 32, 32))
-    shift = _uniform(b, 42, 21)
-    level = F.floor(F.ln(weight) / step + shift)
-    priority = F.ln(-F.ln(_uniform(b, 0, 21) * _uniform(b, 21, 21))) - step * (level - shift + 1)
-    scaled = ((priority + 128) * F.lit(float(1 << 23))).cast("long")
-    return F.when(weight > 0, F.shiftleft(scaled, 32).bitwiseOR(F.xxhash64(term, level, F.lit(draw)).bitwiseAND(0xFFFFFFFF)))
+LEVELS = 512
+
+
+def _gamma_quantiles() -> list[float]:
+    """Gamma(2, 1) quantiles in the middle of LEVELS equal parts, by bisection."""
+    out = []
+    for i in range(LEVELS):
+        low, high = 0.0, 50.0
+        for _ in range(60):
+            x = (low + high) / 2
+            low, high = (x, high) if 1 - exp(-x) * (1 + x) < (i + 0.5) / LEVELS else (low, x)
+        out.append(low)
+    return out
+
+
+def _sample(term: Column, log_weight: Column, draw: int) -> Column:
+    """Priority and identity of a weighted term in one draw; null where the weight is."""
+    h = F.xxhash64(term, F.lit(draw))
+    bits = lambda skip, n: F.shiftrightunsigned(h, skip).bitwiseAND((1 << n) - 1)
+    quantiles = _gamma_quantiles()
+    step = F.lit(quantiles)[bits(0, 9).cast("int")]
+    shift = (bits(9, 23) + 0.5) / F.lit(float(1 << 23))
+    # The lowest part decides between many words, so there the variate follows its density, x for small x.
+    rare = F.ln((bits(32, 23) + 0.5) / F.lit(float(1 << 22) * LEVELS)) / 2
+    part = bits(55, 9).cast("int")
+    log_gamma = F.when(part == 0, rare).otherwise(F.lit([log(q) for q in quantiles])[part])
+    level = F.floor(log_weight / step + shift)
+    scaled = ((log_gamma - step * (level - shift + 1) + 128) * F.lit(float(1 << 23))).cast("long")
+    return F.shiftleft(scaled, 32).bitwiseOR((F.shiftrightunsigned(h, 16) + level * 0x9E3779B1).bitwiseAND(0xFFFFFFFF))
 
 
 def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
@@ -49,7 +64,8 @@ def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
     words = [F.struct(F.lit(i).alias("side"), F.lower(c).alias("text")) for i, c in enumerate(sides.values())]
     each = texts.select(key, F.explode(F.array(*words)).alias("one")).select(key, "one.side", F.explode(F.split("one.text", "[\\x20\\x09-\\x0D]+")).alias("word"))
     each = each.where("word != ''").select(key, F.xxhash64("word").alias("term"), "side")
-    weights = each.groupBy(key, "term").agg(*(F.sum(F.when(F.col("side") == i, 1.0).otherwise(0.0)).alias(f"w{i}") for i in range(len(sides))))
+    times = lambda i: F.sum(F.when(F.col("side") == i, 1).otherwise(0))
+    weights = each.groupBy(key, "term").agg(*(F.ln(times(i)).alias(f"w{i}") for i in range(len(sides))))  # null for a word that one side lacks
     lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), k)).alias(f"s{i}_{k}") for i in range(len(sides)) for k in range(SAMPLES)]
     flat = weights.groupBy(key).agg(*lowest)
     return flat.select(key, *(F.array(*(f"s{i}_{k}" for k in range(SAMPLES))).alias(name) for i, name in enumerate(sides)))
