@@ -101,12 +101,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     givers = order.select(F.col("next").alias("key"), F.col("key").alias("to"), "n_chars", "cut")
     heads = bodies.join(givers, "key").select(F.col("to").alias("key"), "n_chars", "cut", F.expr("left(text, cut)").alias("head"))
     both = bodies.join(heads, "key").select("key", "text", F.concat(F.expr("left(text, cast(n_chars - cut as int))"), "head").alias("edited"))
-    found = stored(samples(both, "key", {"own": "text", "changed": "edited"}), "text_samples")
     digests = both.select("key", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")).distinct()
+    # One job for both, so that they share one shuffle of the texts.
+    found = stored(digests.join(samples(both, "key", {"own": "text", "changed": "edited"}), "key", "left"), "text_samples")
 
     nothing = F.array(*[F.lit(None).cast("long")] * SAMPLES)
-    rows = order.join(found, "key", "left").join(found.select(F.col("key").alias("next"), F.col("own").alias("following")), "next", "left")
-    rows = rows.withColumns({c: F.coalesce(c, nothing) for c in ("own", "changed", "following")}).join(digests, "key")
+    rows = order.join(found, "key").join(found.select(F.col("key").alias("next"), F.col("own").alias("following")), "next", "left")
+    rows = rows.withColumns({c: F.coalesce(c, nothing) for c in ("own", "changed", "following")})
     rows = rows.select("key", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
                        likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
     return docs.select("doc_id", "key").join(rows, "key").drop("key")
