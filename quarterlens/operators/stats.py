@@ -63,7 +63,7 @@ def levene_test(df: DataFrame, y: str, factors: list[str]) -> DataFrame:
 def correlate_with(df: DataFrame, y: str, xs: list[str]) -> DataFrame:
     """Pearson r of ``y`` with each x, with n, t-test p-value and rank by |r|."""
     pairs = pair_correlations(df.select(y, *xs), [y] + xs).where(F.col("column_a") == y)
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") ** 2))
+    t = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col("r") ** 2))
     out = pairs.select(F.col("column_b").alias("variable"), "r", "n").withColumn(
         "p_value", F.when((F.col("n") > 2) & (F.abs(F.col("r")) < 1), t_two_sided_udf(t, F.col("n") - 2))
         .when(F.abs(F.col("r")) == 1, F.lit(0.0)))
@@ -93,12 +93,12 @@ def simple_regressions(df: DataFrame, y: str, xs: list[str]) -> DataFrame:
         F.regr_intercept("y", "x").alias("intercept"), F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"), F.regr_avgx("y", "x").alias("mx"),
         F.regr_r2("y", "x").alias("r2"))
-    sse = F.col("syy") - F.col("sxy") ** 2 / F.col("sxx")
+    sse = F.col("syy") - F.try_divide(F.col("sxy") ** 2, "sxx")
     s2 = F.when(F.col("n") > 2, F.greatest(sse, F.lit(0.0)) / (F.col("n") - 2))
     out = s.withColumns({
-        "se_slope": F.sqrt(s2 / F.col("sxx")),
-        "se_intercept": F.sqrt(s2 * (1.0 / F.col("n") + F.col("mx") ** 2 / F.col("sxx"))),
-    }).withColumn("t_slope", F.col("slope") / F.col("se_slope"))
+        "se_slope": F.sqrt(F.try_divide(s2, F.col("sxx"))),
+        "se_intercept": F.sqrt(s2 * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.col("mx") ** 2, F.col("sxx")))),
+    }).withColumn("t_slope", F.try_divide("slope", "se_slope"))
     return out.select(
         "predictor", F.col("n").cast("bigint"), "intercept", "slope", "se_intercept", "se_slope", "t_slope",
         (F.col("t_slope") ** 2).alias("f_value"),
@@ -160,7 +160,7 @@ def chi_square_rows(n11: int, n12: int, n21: int, n22: int) -> list[tuple]:
     exp = [[rows_t[i] * cols_t[j] / n if n else float("nan") for j in range(2)] for i in range(2)]
     pearson = sum((obs[i][j] - exp[i][j]) ** 2 / exp[i][j] for i in range(2) for j in range(2) if exp[i][j] > 0)
     lr = 2 * sum(obs[i][j] * math.log(obs[i][j] / exp[i][j]) for i in range(2) for j in range(2) if obs[i][j] > 0)
-    yates = sum((max(abs(obs[i][j] - exp[i][j]) - 0.5, 0.0)) ** 2 / exp[i][j]
+    yates = sum((abs(obs[i][j] - exp[i][j]) - 0.5) ** 2 / exp[i][j]
                 for i in range(2) for j in range(2) if exp[i][j] > 0)
     denom = math.sqrt(rows_t[0] * rows_t[1] * cols_t[0] * cols_t[1]) if all(rows_t + cols_t) else 0.0
     phi = (n11 * n22 - n12 * n21) / denom if denom else float("nan")
@@ -181,7 +181,7 @@ def _clean(v):
     return float(v)
 
 
-def relative_risk_rows(a: int, b: int, c: int, d: int, z: float = 1.959963984540054) -> list[tuple]:
+def relative_risk_rows(a: int, b: int, c: int, d: int, z: float = 1.96) -> list[tuple]:
     """Odds ratio and the two relative risks with log-scale 95% limits; zero cells give null."""
     def limits(est, var):
         if est is None or var is None or est <= 0 or var < 0:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarterlens.functions.columns import latest_quarter_end
+from quarterlens.functions.columns import latest_quarter_end, parse_yyyymmdd
 from quarterlens.operators import panel as P
 from quarterlens.session import new_run_dir, read_table
 from quarterlens.sources.sinks import AuditLog, write_report
@@ -272,9 +272,10 @@ def missing_filings(rows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
             return filed.sparkSession.createDataFrame(
                 [], "entity bigint, period date, missing_count bigint, latest_received date")
         as_of = filed.sparkSession.range(1).select(latest_quarter_end(F.lit(latest))).collect()[0][0]
-    per = filed.groupBy("entity").agg(F.collect_set("period").alias("filed"),
-                                      F.min("period").alias("first"), F.max("period").alias("latest_received"))
-    starts = F.sequence(F.trunc("first", "quarter"), F.trunc(F.lit(as_of), "quarter"), F.expr("INTERVAL 3 MONTHS"))
+    per = filed.groupBy("entity").agg(F.collect_set("period").alias("filed"), F.min("period").alias("first"),
+                                      F.max("period").alias("latest_received")).where(F.col("first") <= F.lit(as_of))
+    starts = F.sequence(F.trunc(F.least("first", F.lit(as_of)), "quarter"), F.trunc(F.lit(as_of), "quarter"),
+                        F.expr("INTERVAL 3 MONTHS"))
     expected = F.filter(F.transform(starts, lambda m: F.last_day(F.add_months(m, 2))),
                         lambda q: (q >= F.col("first")) & (q <= F.lit(as_of)))
     gaps = per.withColumn("gaps", F.array_except(expected, F.col("filed")))
@@ -283,8 +284,10 @@ def missing_filings(rows: DataFrame, as_of: dt.date | None = None) -> DataFrame:
 
 
 def missing_filings_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    typed = S.typed_from_table(read_table(spark, tables_dir, "filing_rows"))
-    return missing_filings(typed, as_of)
+    rows = read_table(spark, tables_dir, "filing_rows")
+    filed = rows.select(F.col("bank_rssd_id").cast("bigint").alias("entity"),
+                        parse_yyyymmdd(F.col("call_date").cast("string")).alias("period"))
+    return missing_filings(filed.where("entity is not null and period is not null"), as_of)
 
 
 def table_write_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

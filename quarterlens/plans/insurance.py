@@ -231,7 +231,7 @@ def effect_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
             eta = float(v @ fit.beta)
             se = float(math.sqrt(max(v @ fit.cov @ v, 0.0)))
             sig = lambda e: 1 / (1 + math.exp(-e))
-            rows.append((damage, age, sig(eta), sig(eta - 1.959963984540054 * se), sig(eta + 1.959963984540054 * se)))
+            rows.append((damage, age, sig(eta), sig(eta - 1.96 * se), sig(eta + 1.96 * se)))
     return spark.createDataFrame(rows, "vehicle_damage string, age int, probability double, lower double, upper double")
 
 

@@ -65,7 +65,7 @@ def placement_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
         b, se = fit.coef(t), fit.se[fit.terms.index(t)]
         lo, hi = limits[t]
         rows.append((t, u, math.exp(u * b), math.exp(u * lo), math.exp(u * hi),
-                     math.exp(u * (b - 1.959963984540054 * se)), math.exp(u * (b + 1.959963984540054 * se))))
+                     math.exp(u * (b - 1.96 * se)), math.exp(u * (b + 1.96 * se))))
     return spark.createDataFrame(rows, "effect string, units double, odds_ratio double, lower double, "
                                        "upper double, wald_lower double, wald_upper double")
 

@@ -63,7 +63,7 @@ def acf_arrays(s: DataFrame, lags: int = 10) -> DataFrame:
                            lambda a, t: a + F.when(t <= n, (F.element_at("xs", t) - m)
                                                    * (F.element_at("xs", t - k) - m)).otherwise(0.0))
 
-    acf = F.array(*[F.when(c0 > 0, ck(k) / c0) for k in range(1, lags + 1)])
+    acf = F.array(*[F.when(F.array_min("xs") < F.array_max("xs"), ck(k) / c0) for k in range(1, lags + 1)])
     return s.withColumn("n", n).withColumn("acf", acf)
 
 
