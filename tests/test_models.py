@@ -85,6 +85,6 @@ def test_exact_sample_sizes_and_order_independence(spark):
     counts = {r["g"]: r["n"] for r in a.where("s").groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     for g, n in sizes.items():
-        assert counts[g] == math.floor(0.7 * n + 0.5)
+        assert counts[g] == (7 * n + 5) // 10
     assert sorted(r[0] for r in a.where("s").select("id").collect()) == \
         sorted(r[0] for r in b.where("s").select("id").collect())
