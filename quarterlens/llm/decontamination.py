@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarterlens.llm.words import chunks, shingle_hashes, split_words, text_bytes
+from quarterlens.llm.words import Words, chunks, shingle_hashes, split_words, text_bytes
 from quarterlens.session import read_table
 
 ITEMS_AT_ONCE = 20_000
@@ -113,9 +113,7 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(np.unique(runs(part)), runs(passage)).mean())
 
 
-def _one_text(hashes: np.ndarray):
-    from quarterlens.llm.words import Words
-
+def _one_text(hashes: np.ndarray) -> Words:
     none = np.zeros(0, np.int64)
     return Words(hashes, none, none, np.array([0, len(hashes)]))
 
