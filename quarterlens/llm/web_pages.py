@@ -25,6 +25,8 @@ from quarterlens.session import read_table
 LEAST_IMPORTANCE = 0.3
 #: Pages a site must have at a node before its entropy says anything.
 LEAST_PAGES = 8
+#: Parts into which the pages of each host are dealt, so that a large site is not one task.
+PARTS = 32
 
 CONTENT = {"article", "main"}
 FURNITURE = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "select"}
@@ -159,7 +161,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema), "text string"])
-    return hosted.join(style_trees(hosted), "host", "left").mapInArrow(run, fields)
+    trees = style_trees(hosted).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = hosted.withColumn("_part", F.pmod(F.xxhash64("url", "html"), F.lit(PARTS)).cast("int"))
+    return dealt.join(trees, ["host", "_part"], "left").mapInArrow(run, fields)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
