@@ -12,6 +12,10 @@ confirmed on the full sets. Documents with equal sets are one node from the star
 members are first compared with the member that shares most with others; afterwards only members
 that are still in different components are compared. A large group of copies thus costs one
 comparison per member, not one per pair, and no link between components is lost.
+
+Each document also keeps the parity of its shingles in `LANES` * 64 classes. Two sets differ in at least
+as many shingles as they have classes of different parity, so pairs that differ in too many are
+rejected inside the join, before they become rows. This never rejects a link.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ RUN = 3
 PERCENT = 85
 #: Links need 85 % of the union; an estimate from 48 values misses that by more than this once in ten million.
 LEAST_SHARED = 26
+LANES = 4
+PARITY = [f"parity_{i}" for i in range(LANES)]
 _END = np.uint64(2**64 - 1)
 
 
@@ -50,9 +56,13 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.concatenate([[0], np.cumsum(mix(values), dtype=np.uint64)]).astype(np.uint64)
             ends = np.cumsum(size)
             node = mix(total[ends] - total[ends - size] + size.astype(np.uint64))
+            bit, lane, parity = np.uint64(1) << (values & np.uint64(63)), (values >> np.uint64(6)) % np.uint64(LANES), {}
+            for i, name in enumerate(PARITY):
+                odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(lane == i, bit, np.uint64(0)))])
+                parity[name] = (odd[ends] ^ odd[ends - size]).view(np.int64)
             yield pa.record_batch({"doc_id": batch.column("doc_id").slice(begin, n), "text_hash": batch.column("text_hash").slice(begin, n),
                                    "node": node.view(np.int64), "n_shingles": size.astype(np.int64),
-                                   "sketch": pa.array([row.tobytes() for row in low], pa.binary())})
+                                   "sketch": pa.array([row.tobytes() for row in low], pa.binary()), **parity})
 
 
 def _unpack(column: pa.Array) -> np.ndarray:
@@ -70,8 +80,7 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = mix(key + low[:, i : i + SKETCH - RUN + 1] + np.uint64(i + 1))
         real = low[:, RUN - 1 :] != _END
         real[:, 0] = True
-        yield pa.record_batch({"key": key[real].view(np.int64), "node": np.repeat(node, real.sum(axis=1)),
-                               "n": np.repeat(batch.column("n_shingles").to_numpy(), real.sum(axis=1))})
+        yield pa.record_batch({"key": key[real].view(np.int64), "node": np.repeat(node, real.sum(axis=1))})
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +113,13 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({c: batch.column(c).slice(begin, n).filter(keep) for c in ("a", "b")})
 
 
+def _may_link(a: str, b: str):
+    """Whether the sizes and parities of two sets allow a link; `a` and `b` name structs."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    differ = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY), F.lit(0))
+    return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & ((100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[0] + sizes[1]))
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) that are near duplicates."""
     for side in ("a", "b"):
@@ -114,10 +130,6 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(likely.mapInArrow(_confirmed, "a long, b long"), "near_duplicate_links")
 
 
-def _sizes_fit(a: str, b: str):
-    return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of every document: doc_id, text_hash, n_shingles, component_id, kept, chosen_hash.
 
@@ -128,12 +140,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are ignored.
     """
     marks = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        _sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, node long, n_shingles long, sketch binary"), "sketches")
+        _sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, node long, n_shingles long, sketch binary, "
+        + ", ".join(f"{p} long" for p in PARITY)), "sketches")
     some = marks.where("n_shingles > 0")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "sketch"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "sketch", *PARITY))
     nodes = stored(some.groupBy("node").agg(first.alias("first")).select("node", "first.*"), "shingle_sets")
 
-    postings = nodes.mapInArrow(_postings, "key long, node long, n long")
+    shape = nodes.select("node", F.struct("n_shingles", *PARITY).alias("shape"))
+    postings = nodes.mapInArrow(_postings, "key long, node long")
     lists = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     lists = stored(postings.join(lists, "key"), "shared_lists")
     wanted = lists.select("node").distinct().join(nodes, "node").select("node", "doc_id", "text_hash")
@@ -142,26 +156,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(texts, "candidate_texts")
 
     weight = lists.groupBy("node").agg(F.sum("members").alias("weight"))
-    leaders = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("top"))
-    stars = lists.join(leaders, "key").where((F.col("node") != F.col("top.node")) & _sizes_fit("n", "top.n"))
-    stars = stored(stars.select(F.least("node", "top.node").alias("a"), F.greatest("node", "top.node").alias("b")).distinct(), "star_pairs")
+    leaders = lists.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("top"))
+    stars = lists.join(leaders, "key").where("node != top").select(F.least("node", "top").alias("a"), F.greatest("node", "top").alias("b")).distinct()
+    for side in ("a", "b"):
+        stars = stars.join(shape.select(F.col("node").alias(side), F.col("shape").alias(f"shape_{side}")), side)
+    stars = stored(stars.where(_may_link("shape_a", "shape_b")).select("a", "b"), "star_pairs")
     links = _links(stars, nodes, texts)
 
     label = components(links)
-    sides = lists.join(label, "node", "left").select("key", "node", "n", F.coalesce("label", "node").alias("label"))
+    sides = lists.join(label, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     by_label = sides.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key").agg(
         F.max(F.struct("size", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    sides = stored(sides.join(by_label, "key"), "open_lists")
-    others = sides.where("label != main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("label").alias("lx"))
-    crossing = sides.join(others, "key").where((F.col("label") != F.col("lx")) & _sizes_fit("n", "nx")).select(
+    sides = stored(sides.join(by_label, "key").join(shape, "node"), "open_lists")
+    others = sides.where("label != main").select("key", F.col("node").alias("x"), F.col("shape").alias("shape_x"), F.col("label").alias("lx"))
+    crossing = sides.join(others, "key").where((F.col("label") != F.col("lx")) & _may_link("shape", "shape_x")).select(
         F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     label = components(links.unionAll(_links(crossing, nodes, texts)))
 
     grouped = nodes.join(label, "node", "left").select("node", "no_id", "doc_id", "text_hash", F.coalesce("label", "node").alias("label"))
     best = grouped.groupBy("label").agg(F.min(F.struct("no_id", "doc_id", "text_hash")).alias("best"))
     owner = grouped.join(best, "label").select("node", F.col("best.doc_id").alias("component_id"), F.col("best.text_hash").alias("chosen_hash"))
-    out = some.drop("sketch").join(owner, "node").unionByName(
-        marks.where("n_shingles = 0").drop("sketch").withColumns({"component_id": F.col("doc_id"), "chosen_hash": F.col("text_hash")}))
+    out = some.drop("sketch", *PARITY).join(owner, "node").unionByName(
+        marks.where("n_shingles = 0").drop("sketch", *PARITY).withColumns({"component_id": F.col("doc_id"), "chosen_hash": F.col("text_hash")}))
     return out.select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "chosen_hash")
 
 
