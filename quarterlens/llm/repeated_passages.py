@@ -10,7 +10,9 @@ matters, suffixes are grouped by a hash of their first bytes instead, in a few s
 2. Of the rest, those whose first `LENGTH` bytes repeat are repeated passages that start at a trigger.
    Two neighbouring ones cover all passages that start between them.
 3. Passages that start between triggers are compared one by one only where that does not settle it:
-   at the edges of repeated stretches.
+   at the edges of repeated stretches. One that starts k bytes before a trigger needs LENGTH - k equal
+   bytes from there on. So starts are parted into `BANDS` by k, and a band is looked at only where as many
+   bytes repeat as its farthest start needs. Most triggers lie close together and have no far starts.
 
 A stretch of `REACH` bytes without trigger (a ruler of dashes, say) has each later position as a suffix
 of its own. Hashes have 64 bits.
@@ -34,6 +36,8 @@ LENGTH = 400
 TRIGGER = 56
 REACH = 280
 CONTEXT = LENGTH - REACH + 1
+#: Nearest and farthest start of each band, in bytes before a trigger; the first band is the trigger itself.
+BANDS = [(0, 0), (1, 55), (56, 140), (141, 210), (211, REACH - 1)]
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
@@ -97,29 +101,42 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "at": (at - offsets[doc]).astype(np.int32), "gap": np.minimum(gap, LENGTH + 1).astype(np.int16)})
 
 
-def _passages(column: str):
-    """Hashes of the passages that start at the positions listed in `column`."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, stop in chunks(batch.column("text"), 1 << 18):
-                part = batch.slice(begin, stop - begin)
-                data, offsets = text_bytes(part.column("text"))
-                starts = part.column(column)
-                doc = np.repeat(np.arange(stop - begin), starts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                at = starts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                fits = (at >= 0) & (at + LENGTH <= np.diff(offsets)[doc])
-                at, doc = at[fits], doc[fits]
-                yield pa.record_batch({"passage": Rolling(data).hash(at + offsets[doc], LENGTH), "text_key": part.column("text_key").to_numpy()[doc],
-                                       "at": at.astype(np.int32), "copies": part.column("copies").to_numpy()[doc]})
-
-    return run
+def _listed(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple]:
+    """Parts of the batches with their bytes, text offsets, and the values listed in `column` with their texts."""
+    for batch in batches:
+        for begin, stop in chunks(batch.column("text"), 1 << 18):
+            part = batch.slice(begin, stop - begin)
+            lists = part.column(column)
+            doc = np.repeat(np.arange(stop - begin), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            yield part, *text_bytes(part.column("text")), lists.flatten(), doc
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each trigger and each band with starts before it: a hash of the bytes that all these starts share."""
+    for part, data, offsets, triggers, doc in _listed(batches, "triggers"):
+        at, gap = (triggers.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("at", "gap"))
+        rolling, room = Rolling(data), np.diff(offsets)[doc] - at
+        for band, (near, far) in enumerate(BANDS):
+            on = np.flatnonzero((room >= LENGTH - far) & ((gap > near) | (gap == 0) & (far in (0, REACH - 1))))
+            yield pa.record_batch({"passage": rolling.hash(at[on] + offsets[doc[on]], LENGTH - far), "text_key": part.column("text_key").to_numpy()[doc[on]],
+                                   "at": at[on].astype(np.int32), "copies": part.column("copies").to_numpy()[doc[on]],
+                                   "gap": gap[on].astype(np.int16), "band": np.full(len(on), band, np.int8)})
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the passages that start at the positions listed in `edges`."""
+    for part, data, offsets, starts, doc in _listed(batches, "edges"):
+        at = starts.to_numpy(zero_copy_only=False).astype(np.int64)
+        fits = (at >= 0) & (at + LENGTH <= np.diff(offsets)[doc])
+        at, doc = at[fits], doc[fits]
+        yield pa.record_batch({"passage": Rolling(data).hash(at + offsets[doc], LENGTH), "text_key": part.column("text_key").to_numpy()[doc],
+                               "at": at.astype(np.int32), "copies": part.column("copies").to_numpy()[doc]})
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """Passages that occur more than once."""
+    """Rows whose passage occurs more than once."""
     often = rows.groupBy("passage").agg(F.sum("copies").alias("places")).where("places > 1").select("passage")
-    return rows.join(often, "passage").select("text_key", "at")
+    return rows.join(often, "passage")
 
 
 def _cut(text: bytes, starts: np.ndarray) -> tuple[int, int, str]:
@@ -154,22 +171,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suffixes = rows.mapInArrow(_contexts, "context long, text_key long, at int, gap short")
     often = suffixes.groupBy("context").agg(F.count("*").alias("places")).where("places > 1").select("context")
     suffixes = stored(suffixes.join(often, "context").distinct(), "repeated_contexts")
-    spots = suffixes.groupBy("text_key").agg(F.collect_list("at").alias("triggers"))
+    spots = suffixes.groupBy("text_key").agg(F.collect_list(F.struct("at", "gap")).alias("triggers"))
     texts = stored(rows.join(spots, "text_key").groupBy("text_key").agg(
         F.first("text").alias("text"), F.count("*").alias("copies"), F.first("triggers").alias("triggers")), "texts_with_repeats")
 
     whole = "passage long, text_key long, at int, copies long"
-    at_trigger = stored(_repeated(texts.mapInArrow(_passages("triggers"), whole)), "repeated_at_triggers")
-    known = suffixes.join(at_trigger.withColumn("hit", F.lit(True)), ["text_key", "at"], "left")
-    before = at_trigger.select("text_key", F.col("at").alias("before"), F.lit(True).alias("hit_before"))
-    known = known.withColumn("before", F.col("at") - F.col("gap")).join(before, ["text_key", "before"], "left")
+    shared = stored(_repeated(texts.mapInArrow(_bands, f"{whole}, gap short, band byte")).drop("copies"), "repeated_bands")
+    at_trigger = shared.where("band = 0").select("text_key", "at")
+    known = shared.where("band > 0").withColumn("before", F.col("at") - F.col("gap")).join(at_trigger.withColumn("hit", F.lit(True)), ["text_key", "at"], "left")
+    known = known.join(at_trigger.select("text_key", F.col("at").alias("before"), F.lit(True).alias("hit_before")), ["text_key", "before"], "left")
     settled = F.col("hit").isNotNull() & F.col("hit_before").isNotNull() & F.col("gap").between(1, LENGTH)
-    known = stored(known.select("context", "text_key", "at", "gap", settled.alias("settled")), "suffix_states")
-    unclear = known.where("not settled").select("context").distinct()
-    first, last = F.col("at") - F.least("gap", F.lit(REACH)) + 1, F.col("at") - 1
-    between = F.when(F.col("gap") == 0, F.array(F.col("at") - REACH + 1)).when(F.col("gap") > 1, F.sequence(first.cast("int"), last.cast("int")))
-    edges = known.join(unclear, "context").groupBy("text_key").agg(F.flatten(F.collect_list(between)).alias("edges"))
-    at_edge = _repeated(texts.select("text_key", "text", "copies").join(edges, "text_key").mapInArrow(_passages("edges"), whole))
+    known = stored(known.select("passage", "text_key", "at", "gap", "band", settled.alias("settled")), "band_states")
+    unclear = known.where("not settled").select("passage").distinct()
+    near, far = (F.element_at(F.array(*(F.lit(b[i]) for b in BANDS)), F.col("band") + 1) for i in (0, 1))
+    between = F.when(F.col("gap") == 0, F.array(F.col("at") - REACH + 1)).otherwise(
+        F.sequence(F.col("at") - F.least(far, F.col("gap") - 1), F.col("at") - near))
+    edges = known.join(unclear, "passage").groupBy("text_key").agg(F.flatten(F.collect_list(between)).alias("edges"))
+    at_edge = _repeated(texts.select("text_key", "text", "copies").join(edges, "text_key").mapInArrow(_passages, whole)).select("text_key", "at")
     starts = at_trigger.unionAll(at_edge).groupBy("text_key").agg(F.collect_set("at").alias("starts"))
     return texts.drop("triggers").join(starts, "text_key", "left").where("copies > 1 or starts is not null")
 
