@@ -53,18 +53,23 @@ def test_words_match_a_regular_expression():
     assert same[0] == same[1] != same[2]
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    found = {(r.doc_id, r.n_shingles): r for r in near_duplicates.near_duplicates(docs).collect()}
+def near_labels(rows):
+    """Shingle set and lowest linked doc_id of every row, by comparing all pairs."""
     sets = {}
-    for r in docs.where("doc_id is not null").collect():
+    for r in rows:
         w = SPLIT.findall((r.text or "").lower().encode())
         sets[r.doc_id] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     label = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return sets, label
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    found = {(r.doc_id, r.n_shingles): r for r in near_duplicates.near_duplicates(docs).collect()}
+    sets, label = near_labels(docs.where("doc_id is not null").collect())
     for i, s in sets.items():
         assert found[i, len(s)].component_id == label[i] and found[i, len(s)].kept == (label[i] == i)
     left = near_duplicates.drop_near_duplicates(docs)
@@ -73,6 +78,21 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(i for i in ids if i is not None) == sorted(i for i in sets if label[i] == i) and None in ids
 
 
+def test_near_duplicates_in_a_group_of_edited_copies(spark):
+    """Copies with up to eight changed, dropped or added words: some are linked, others only resemble each other."""
+    rng, rows = random.Random(3), []
+    for i in range(120):
+        words_left = prose(random.Random(i % 2), 150 if i % 2 else 700).split(" ")
+        for _ in range(rng.randrange(9) * (1 if i % 2 else 5)):
+            at = rng.randrange(len(words_left))
+            words_left[at : at + rng.randrange(2)] = [prose(rng, 1)] * rng.randrange(2)
+        rows.append((i, " ".join(words_left)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _, label = near_labels(docs.collect())
+    assert 10 < len(set(label.values())) < 110
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == label
+
+
 def test_repeated_passages_match_every_window(spark, docs, tmp_path):
     save(docs, tmp_path, "documents")
     size = repeated_passages.LENGTH
