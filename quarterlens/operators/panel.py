@@ -148,10 +148,7 @@ def series_from_typed(typed_rows: DataFrame, calendar: Calendar, excluded: DataF
     )
     out = grouped.withColumn("vals", vals).drop("entries")
     if excluded is not None:
-        from quarterlens.operators.relational import join_small
-
-        out = join_small(out, excluded.withColumnRenamed("excluded_item", "item").withColumn("excluded", F.lit(True)),
-                         on="item", how="left", max_rows=1_000_000)
+        out = out.join(excluded.withColumnRenamed("excluded_item", "item").withColumn("excluded", F.lit(True)), "item", "left")
         out = out.withColumn("excluded", F.coalesce(F.col("excluded"), F.lit(False)))
     else:
         out = out.withColumn("excluded", F.lit(False))

@@ -1,4 +1,4 @@
-"""Relational helpers: size-checked broadcast joins, stacking and folding joins."""
+"""Relational helpers: stacking tables and folding joins."""
 
 from __future__ import annotations
 
@@ -8,14 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Joins ``small`` to ``big``, broadcasting ``small`` only when its row count is
-    proven to be at most ``max_rows``; beyond that the planner's shuffle join is used."""
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
-
-
 def left_join_all(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     """Folds left joins over a list of frames sharing ``keys``."""
     return reduce(lambda a, b: a.join(b, keys, "left"), frames)
@@ -26,8 +18,3 @@ def stack_tables(frames: list[DataFrame], tags: list[str] | None = None, tag_col
     if tags is not None:
         frames = [f.withColumn(tag_col, F.lit(t)) for f, t in zip(frames, tags)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def keep_known(new: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose keys already occur in ``history`` (semi join)."""
-    return new.join(history.select(*keys).distinct(), keys, "left_semi")
