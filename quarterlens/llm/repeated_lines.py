@@ -1,10 +1,9 @@
-"""Delete runs of lines that an earlier document, or an earlier place in the same one, already has.
+"""Delete lines that an earlier document, or an earlier place in the same one, already has.
 
-Winnowing: every `GRAM` neighbouring lines are hashed together, and of every `WINDOW` neighbouring
-hashes the lowest is kept as a fingerprint. Any repeated run of GRAM + WINDOW - 1 lines is thus
-guaranteed to share a fingerprint, at well under one fingerprint per line. Each fingerprint is joined
-with its first occurrence in the corpus, and the match is extended line by line in both directions.
-All lines of a later run go; the first occurrence stays.
+Three things count as a repeat: two neighbouring lines that were there before in the same order, a line
+of `LONG` words or more, and a text that consists of one line, however short, if an earlier text
+is that same line. Longer runs are made of pairs. So every repeated run goes, while a short line that
+occurs everywhere stays wherever its neighbours are new. The first occurrence stays.
 
 Lines are compared without white space at their ends, and blank lines are passed over. Documents are
 ordered by doc_id, then by a hash of the text.
@@ -23,89 +22,46 @@ from quarterlens.llm.tables import stored
 from quarterlens.llm.words import mix
 from quarterlens.session import read_table
 
-GRAM = 2
-WINDOW = 2
+#: Words from which a line counts by itself; headings, greetings and other stock lines are shorter.
+LONG = 20
+_PAIR, _LINE, _WHOLE = (np.uint64(i) for i in range(3))
 
 
-def line_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the lines of a text that are not blank."""
+def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lines of a text that are not blank, and which of them are long."""
     lines = [s for line in (text or "").split("\n") if (s := line.strip())]
-    return np.frombuffer(b"".join(hashlib.blake2b(s.encode(), digest_size=8).digest() for s in lines), dtype=np.uint64)
-
-
-def fingerprints(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the selected line runs: the lowest hash of each window, the last of equals."""
-    n = len(lines) - GRAM + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = np.zeros(n, np.uint64)
-    for i in range(GRAM):
-        grams = mix(grams + lines[i : i + n] + np.uint64(i))
-    width = min(WINDOW, n)
-    views = np.lib.stride_tricks.sliding_window_view(grams, width)[:, ::-1]
-    at = np.unique(np.arange(len(views)) + width - 1 - views.argmin(axis=1))
-    return at, grams[at]
-
-
-def extend(a: np.ndarray, i: int, b: np.ndarray, j: int, same: bool) -> tuple[int, int]:
-    """Largest run a[low:high] around a[i] that equals b around b[j]; within one text, b's run stays before a's."""
-    low, high = i, i + 1
-    while low and j - (i - low) > 0 and a[low - 1] == b[j - (i - low) - 1]:
-        low -= 1
-    while high < len(a) and j + high - i < len(b) and a[high] == b[j + high - i]:
-        high += 1
-    if same and j + high - i > low:  # a run that overlaps its own copy: only what lies behind the first turn is a repeat
-        low = max(low, min(i, j + 1))
-    return low, high
-
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [line_hashes(t.as_py()).tobytes() for t in batch.column("text")]
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "lines": pa.array(found, pa.binary())})
+    hashes = np.frombuffer(b"".join(hashlib.blake2b(s.encode(), digest_size=8).digest() for s in lines), dtype=np.uint64)
+    return hashes, np.array([len(s.split(None, LONG - 1)) == LONG for s in lines], bool)
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [fingerprints(np.frombuffer(x.as_py(), np.uint64)) for x in batch.column("lines")]
-        at = np.repeat(np.arange(len(found)), [len(p) for p, _ in found])
-        yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(at)), "text_hash": batch.column("text_hash").take(pa.array(at)),
-                               "at": np.concatenate([p for p, _ in found] or [np.zeros(0, np.int64)]),
-                               "print": np.concatenate([h for _, h in found] or [np.zeros(0, np.uint64)]).view(np.int64)})
+def fingerprints(lines: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of everything in a text that may be a repeat."""
+    alone = np.flatnonzero(long)
+    pairs = mix(mix(lines[:-1] + _PAIR) + lines[1:])
+    whole = lines[: len(lines) == 1]
+    at = np.concatenate([np.arange(len(pairs)), alone, np.zeros(len(whole), np.int64)])
+    size = np.repeat([2, 1], [len(pairs), len(alone) + len(whole)])
+    return at, size, np.concatenate([pairs, mix(lines[alone] + _LINE), mix(whole + _WHOLE)])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lows, highs = [], []
-        for r in batch.select(["lines", "first_lines", "at", "first_at", "same"]).to_pylist():
-            low, high = extend(np.frombuffer(r["lines"], np.uint64), r["at"], np.frombuffer(r["first_lines"], np.uint64), r["first_at"], r["same"])
-            lows.append(low)
-            highs.append(high)
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
-                               "low": pa.array(lows, pa.int64()), "high": pa.array(highs, pa.int64())})
+        found = [fingerprints(*line_hashes(t)) for t in batch.column("text").to_pylist()]
+        owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+        at, size, value = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        yield pa.record_batch({"doc_id": batch.column("doc_id").take(owner), "text_hash": batch.column("text_hash").take(owner),
+                               "low": at, "high": at + size, "print": value.view(np.int64)})
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of lines to delete: doc_id, text_hash, and runs, a list of (low, high) over lines that are not blank."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    key = f"doc_id {id_type}, text_hash long"
-    lines = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(_lines, f"{key}, lines binary")
-    lines = stored(lines.where("length(lines) > 0"), "line_hashes")
-    prints = stored(lines.mapInArrow(_prints, f"{key}, at long, print long"), "line_fingerprints")
-    place = F.struct("doc_id", "text_hash", "at")
+    prints = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _prints, f"doc_id {id_type}, text_hash long, low long, high long, print long"), "line_fingerprints")
+    place = F.struct("doc_id", "text_hash", "low")
     first = prints.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1")
-    later = prints.join(first, "print").where(place > F.col("first")).select(
-        "doc_id", "text_hash", "at", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"),
-        F.col("first.at").alias("first_at")).distinct()
-    own = lines.dropDuplicates(["doc_id", "text_hash"])
-    other = own.select(F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"), F.col("lines").alias("first_lines"))
-    same_doc = lambda a, b: F.col(f"{a}.text_hash").eqNullSafe(F.col(f"{b}.text_hash")) & F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id"))
-    both = later.alias("l").join(own.alias("o"), same_doc("l", "o")).select("l.*", "o.lines").alias("m").join(
-        other.alias("f"), F.col("m.first_hash").eqNullSafe(F.col("f.first_hash")) & F.col("m.first_id").eqNullSafe(F.col("f.first_id")))
-    both = both.select("m.doc_id", "m.text_hash", "m.lines", "f.first_lines", "m.at", "m.first_at",
-                       (F.col("m.doc_id").eqNullSafe(F.col("m.first_id")) & F.col("m.text_hash").eqNullSafe(F.col("m.first_hash"))).alias("same"))
-    return both.mapInArrow(_runs, f"{key}, low long, high long").groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("low", "high")).alias("runs"))
+    later = prints.join(first, "print").where(place > F.col("first"))
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
 
 
 def _without(text: str | None, runs: list | None) -> tuple[str | None, int, int]:

@@ -160,6 +160,15 @@ def test_lines_repeated_in_runs_go_and_first_ones_stay(spark):
     assert found[3].text is None and found[4].text == "" and found[5].n_removed == 6
 
 
+def test_long_single_lines_pairs_and_one_line_texts_go(spark):
+    rng = random.Random(23)
+    long, pairs = prose(rng, 50), [[prose(rng, 3, 10**6), prose(rng, 3, 10**6)] for _ in range(20)]
+    rows = [(1, f"short line\n{long}\nown 1"), (2, f"own 2\n{long}\nown 3\nshort line"), (3, long), (4, "just this"), (5, "just this"), (6, "own 4\njust this"),
+            *((10 + i, "\n".join([f"a {i}", *p, f"b {i}"])) for i, p in enumerate(pairs)), *((40 + i, "\n".join([f"c {i}", *p, f"d {i}"])) for i, p in enumerate(pairs))]
+    found = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t for i, t in rows} | {2: "own 2\nown 3\nshort line", 3: "", 5: ""} | {40 + i: f"c {i}\nd {i}" for i in range(20)}
+
+
 def test_benchmark_items_are_found_whole_only(spark):
     rng = random.Random(11)
     items = [(i, prose(rng, 25, 5000) + ".\n" + prose(rng, 8, 5000)) for i in range(60)] + [(60, None), (61, "")]
