@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarterlens.llm import (decontamination, fingerprints, language_model, mixing, near_duplicates, repeated_lines,
                              repeated_passages, sharding, toxicity, web_pages, words)
 
@@ -53,13 +54,13 @@ def test_words_match_a_regular_expression():
     assert same[0] == same[1] != same[2]
 
 
-def near_labels(rows):
+def near_labels(rows, percent=85):
     """Shingle set and lowest linked doc_id of every row, by comparing all pairs."""
     sets = {}
     for r in rows:
         w = SPLIT.findall((r.text or "").lower().encode())
         sets[r.doc_id] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     label = {i: i for i in sets}
     for _ in sets:
         for a, b in links:
@@ -93,6 +94,20 @@ def test_near_duplicates_in_a_group_of_edited_copies(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == label
 
 
+def test_near_duplicates_at_eighty_percent(spark, tmp_path):
+    """Sets of 4 and 5 shingles that share 4, and longer texts around the limit."""
+    rng, rows = random.Random(29), []
+    for i in range(60):
+        body = prose(rng, 9 if i % 2 else 120, 10**6).split(" ")
+        other = body[:8] if i % 2 else [*body[: 100 + i % 20], *prose(rng, 20 - i % 20, 10**6).split(" ")]
+        rows += [(2 * i, " ".join(body)), (2 * i + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _, label = near_labels(docs.collect(), 80)
+    assert label != near_labels(docs.collect())[1]
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 80).collect()} == label
+    assert {r.doc_id for r in corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path)).collect()} == set(label.values())
+
+
 def test_repeated_passages_match_every_window(spark, docs, tmp_path):
     save(docs, tmp_path, "documents")
     size = repeated_passages.LENGTH
