@@ -7,7 +7,9 @@ many pages repeat in the same form is furniture. Branches of low importance are
 
 Markup that names its own purpose is believed: `article` and `main` hold content however often it is
 repeated, while menus, footers, forms, adverts, comments and the like are cut even on a site with a
-single page. The tree decides about everything else.
+single page. A class, id or role says so only as a whole: `site-header` is furniture, but neither
+`article-header` nor `has-sidebar` is. Where names contradict each other, as in an advert inside an article
+or an article inside a search box, nothing is cut by name. The tree decides about everything else.
 """
 
 from __future__ import annotations
@@ -29,11 +31,13 @@ LEAST_PAGES = 8
 PARTS = 32
 
 CONTENT = {"article", "main"}
-FURNITURE = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "select"}
+FURNITURE = {"nav", "footer", "aside", "header", "menu", "dialog", "button", "select"}
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "form", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that only place or shape what a name means.
+PLACES = {"site", "main", "top", "bottom", "left", "right", "primary", "secondary", "wrapper", "container", "box", "bar", "block", "area", "section", "list"}
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "svg", "math", "textarea", "canvas", "audio", "video"}
 INLINE = {
@@ -47,29 +51,33 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def _furniture(tag: str, names: str, inside_content: bool) -> bool:
-    if tag in FURNITURE and not (tag == "header" and inside_content):
-        return True
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def _named_furniture(tag: str, names: str) -> bool:
+    """Whether a whole class, id or role of the element, or a form, says that it is no content."""
+    if tag in CONTENT or tag in ("html", "body"):
+        return False
+    words = (set(re.findall(r"[^\W\d_]+", name)) for name in names.split())
+    return tag == "form" or any(w <= FURNITURE_NAMES | PLACES and not w <= PLACES for w in words)
 
 
 def page_blocks(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]:
-    """Text blocks in page order as (path, inside content markup, text), and the child elements of each path.
+    """Text blocks in page order as (path, surely content, text), and the child elements of each path.
 
-    Furniture by name is left out. Missing end tags are supplied as browsers do for paragraphs, list
+    Furniture is left out, by tag, or by name if it neither holds content markup nor lies in it. Missing end tags are supplied as browsers do for paragraphs, list
     items and table cells; stray end tags are ignored.
     """
-    blocks: list[tuple[str, bool, str]] = []
+    found: list[tuple[str, bool, str, tuple[int, ...]]] = []
     children: dict[str, list[str]] = {}
-    stack = [("", "", False, False)]  # tag, path, inside content, cut
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]  # tag, path, inside content, cut, furniture by name around it
+    doubtful: set[int] = set()  # furniture by name that holds content markup or lies in it
     words: list[str] = []
     at = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
-        if text and not stack[-1][3]:
-            blocks.append((stack[-1][1], stack[-1][2], text))
+        _, path, inside, cut, named = stack[-1]
+        if text and not cut:
+            found.append((path, inside and not named, text, named))
 
     while match := _TAG.search(html, at):
         words.append(html[at : match.start()])
@@ -97,12 +105,19 @@ def page_blocks(html: str) -> tuple[list[tuple[str, bool, str]], dict[str, str]]
         while len(stack) > 1 and (stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(tag, ())):
             stack.pop()
         names = " ".join("".join(m).lower() for m in _NAMES.findall(match[3])) if match[3] else ""
-        _, path, inside, cut = stack[-1]
+        _, path, inside, cut, named = stack[-1]
+        if tag in CONTENT:
+            doubtful.update(named)
+        if _named_furniture(tag, names):
+            named = (*named, at)
+            if inside and tag != "form":
+                doubtful.add(at)
         step = tag + ("." + re.sub(r"\d+", "0", ".".join(sorted(names.split()))) if names else "")
         children.setdefault(path, []).append(step)
-        stack.append((tag, f"{path}/{step}", inside or tag in CONTENT, cut or _furniture(tag, names, inside)))
+        stack.append((tag, f"{path}/{step}", inside or tag in CONTENT, cut or tag in FURNITURE and not (tag == "header" and inside), named))
     words.append(html[at:] if not html.startswith("<", at) else "")
     flush()
+    blocks = [(path, sure, text) for path, sure, text, named in found if doubtful.issuperset(named)]
     return blocks, {path: " ".join(steps) for path, steps in children.items()}
 
 
@@ -116,8 +131,8 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             blocks, children = page_blocks(html or "")
-            open_paths = {path for path, inside, _ in blocks if not inside}
-            seen = {(path, "text", _hash(text)) for path, inside, text in blocks if not inside}
+            open_paths = {path for path, sure, _ in blocks if not sure}
+            seen = {(path, "text", _hash(text)) for path, sure, text in blocks if not sure}
             seen |= {(path, "form", _hash(children[path])) for path in open_paths if path in children}
             rows += [(host, *s) for s in seen]
         yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.string(), pa.int64()))],
@@ -142,7 +157,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
 def main_text(html: str, unimportant: list[str]) -> str:
     """The blocks of a page outside furniture and unimportant branches, one per line."""
     cut = set(unimportant)
-    return "\n".join(text for path, inside, text in page_blocks(html)[0] if inside or path not in cut)
+    return "\n".join(text for path, sure, text in page_blocks(html)[0] if sure or path not in cut)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -245,6 +245,25 @@ def test_page_text_without_furniture(spark):
     assert found[20] == "" and found[21] == "plain text"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><div class="story">Text</div><div class="sidebar">Links</div></body>', "Text"),
+    ('<body class="search"><div class="content-with-sidebar"><article>Text</article></div></body>', "Text"),
+    ('<div class="article-header"><h1>Title</h1></div><div id="site-header">Logo</div><p>Text', "Title\nText"),
+    ('<div class="search"><main>Text</main></div><div class="search">Find</div>', "Text"),
+    ('<form id="page"><article>Text<form>Name</form></article></form><form>Mail</form>', "Text"),
+    ('<article class="notice">Text</article>', "Text"),
+    ('<article>Text<div class="notice">Wet paint</div></article>', "Text\nWet paint")])
+def test_names_cut_no_content(page, text):
+    assert web_pages.main_text(page, []) == text
+
+
+def test_style_tree_judges_named_elements_in_articles(spark):
+    page = '<article><p>Story {0}</p><div class="ad">Buy</div><div class="notice">Note {0}</div></article>'
+    rows = [(f"http://a.example/{i}", page.format(i)) for i in range(12)]
+    found = {r.text for r in web_pages.extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found == {f"Story {i}\nNote {i}" for i in range(12)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, text string, domain string, toxic int")
