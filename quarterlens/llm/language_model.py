@@ -2,19 +2,23 @@
 
 The filter holds n-gram counts on a logarithmic scale: an n-gram with a count of `STEP`**(j-1) or more
 is entered with each of the numbers 1 to j, and a count is read back by probing 1, 2, 3 and so on until
-the filter says no. Errors are one-sided and rarely more than one step. The filter is built in
-segments, in parallel, and sent to the workers whole.
+the filter says no. Errors are one-sided and rarely more than one step.
 
-Its size is bounded: it holds words that make up at least one in `WORDS` training tokens, so at most
-that many, and pairs of the `COMMON` most frequent words. A word's probability given the word before
-is its relative frequency, drawn towards what followed that word; the counts of a pair weigh against
-`PRIOR` tokens of plain frequency. Unseen words share the mass of words seen once.
+All words and all pairs of neighbouring words are entered. Segments are built in parallel and stored.
+Those that fit into `ROUND_BYTES` go to the workers together; a larger filter takes several rounds over
+the texts. Every n-gram lies in the class of its last word, so each round adds its own share of a score,
+and the number of rounds does not change the result.
+
+A word's probability given the word before is its relative frequency, drawn towards what followed that
+word; the counts of a pair weigh against `PRIOR` tokens of plain frequency. Unseen words share the mass
+of words seen once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +29,9 @@ from quarterlens.llm.words import chunks, mix, split_words, text_bytes
 from quarterlens.session import read_table
 
 STEP = 1.5
-BITS, PROBES = 10, 5
-WORDS = 1 << 27
-COMMON = 4096
+BITS, PROBES = 14, 8
+CLASSES = 64
+ROUND_BYTES = 1 << 28
 PRIOR = 500.0
 #: Exact counts go to the workers for words that make up one in this many tokens; others are joined.
 FREQUENT = 1 << 22
@@ -48,24 +52,28 @@ def level_value(levels: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """Bloom filter over (n-gram, step) in equal segments; an n-gram's segment depends on its hash alone."""
+    """Bloom filter over (n-gram, step). An n-gram's hash alone fixes its class and its segment there; `parts` has the segments of each class."""
 
-    def __init__(self, bits: np.ndarray) -> None:
-        self.bits = bits
+    def __init__(self, bits: Sequence[np.ndarray], parts: np.ndarray | None = None) -> None:
+        self.parts = np.array([len(bits)]) if parts is None else parts
+        self.first = np.cumsum(self.parts) - self.parts
+        width = np.array([len(b) for b in bits], np.int64)
+        self.start, self.size, self.bits = np.cumsum(width) - width, (width * 8).astype(np.uint64), np.concatenate(list(bits))
 
     @staticmethod
-    def places(hashes: np.ndarray, level: np.ndarray | int, size: int) -> np.ndarray:
+    def places(hashes: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
         key = mix(hashes + np.asarray(level).astype(np.uint64) * _PAIR)
         step = mix(key) | np.uint64(1)
-        return np.stack([(key + np.uint64(i) * step) % np.uint64(size) for i in range(PROBES)])
+        return np.stack([(key + np.uint64(i) * step) % np.asarray(size, np.uint64) for i in range(PROBES)])
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Step of each n-gram's count, 0 if it is not held."""
         out, on, level = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 1
-        segments, width = self.bits.shape
+        kind = (hashes % np.uint64(len(self.parts))).astype(np.int64)
+        segment = self.first[kind] + ((hashes // np.uint64(CLASSES)) % self.parts[kind].astype(np.uint64)).astype(np.int64)
         while len(on):
-            at = self.places(hashes[on], level, width * 8)
-            found = self.bits[(hashes[on] % np.uint64(segments)).astype(np.int64), (at >> np.uint64(3)).astype(np.int64)]
+            at = self.places(hashes[on], level, self.size[segment[on]])
+            found = self.bits[self.start[segment[on]] + (at >> np.uint64(3)).astype(np.int64)]
             on = on[((found >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
             out[on] = level
             level += 1
@@ -74,10 +82,10 @@ class CountFilter:
 
 @dataclass
 class Model:
-    counts: CountFilter
-    common: np.ndarray
-    followers: np.ndarray
-    common_mass: float
+    """`segments` (kind, part, bits) is the stored filter, `parts` the number of segments of each class."""
+
+    segments: DataFrame
+    parts: np.ndarray
     total: float
     unseen: float
     n_types: int
@@ -86,6 +94,38 @@ class Model:
     n_tokens: int
 
 
+@dataclass
+class Round:
+    """What workers need to score the n-grams of some classes, marked in `held`."""
+
+    counts: CountFilter
+    held: np.ndarray
+    total: float
+    unseen: float
+    n_types: int
+    exact: np.ndarray
+    exact_counts: np.ndarray
+
+
+def rounds(model: Model) -> Iterator[Round]:
+    """The filter in groups of classes of about ROUND_BYTES, one class at least."""
+    width, groups, filled = np.zeros(CLASSES, np.int64), [[]], 0
+    for r in model.segments.groupBy("kind").agg(F.sum(F.length("bits")).alias("n")).collect():
+        width[r["kind"]] = r["n"]
+    for kind in range(CLASSES):
+        if groups[-1] and filled + width[kind] > ROUND_BYTES:
+            groups.append([])
+            filled = 0
+        groups[-1].append(kind)
+        filled += width[kind]
+    for group in groups:
+        held = np.isin(np.arange(CLASSES), group)
+        bits = {(k, i): np.zeros(8, np.uint8) for k in group for i in range(model.parts[k])}
+        for row in model.segments.where(F.col("kind").isin(group)).toLocalIterator():
+            bits[row["kind"], row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        yield Round(CountFilter(list(bits.values()), np.where(held, model.parts, 0)), held, model.total, model.unseen, model.n_types, model.exact, model.exact_counts)
+
+
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row range, token hashes with an end behind each text, and the position of each token's text."""
     for begin, stop in chunks(column):
@@ -97,6 +137,12 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
 
 
+def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A hash of each pair of words, in the class of the second."""
+    low = np.uint64(CLASSES - 1)
+    return (mix(mix(before + _PAIR) + tokens) & ~low) | (tokens & low)
+
+
 def _in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
     return at, (keys[at] == wanted) if len(keys) else np.zeros(len(wanted), bool)
@@ -131,55 +177,39 @@ def _counted(texts: DataFrame, pick) -> DataFrame:
     return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _build_filter(grams: DataFrame) -> CountFilter:
-    """Enter all n-grams (gram, n); each segment is filled by one task."""
-    keys = grams.agg(F.sum(F.floor(F.ln("n") / F.lit(float(np.log(STEP))) + 1e-9) + 1)).first()[0] or 1
-    segments = max(1, -(-int(keys) // SEGMENT_KEYS))
-    width = int(keys / segments * BITS * 1.05) // 8 + 64
+def _build_filter(grams: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Enter all n-grams (gram, n); each segment is filled by one task. Returns the segments and their number in each class."""
+    kind, parts = F.col("gram").bitwiseAND(CLASSES - 1).cast("int"), np.ones(CLASSES, np.int64)
+    for r in grams.groupBy(kind.alias("kind")).agg(F.sum(F.floor(F.ln("n") / F.lit(float(np.log(STEP))) + 1e-9) + 1).alias("keys")).collect():
+        parts[r["kind"]] = -(-int(r["keys"]) // SEGMENT_KEYS)
 
     def fill(table: pa.Table) -> pa.Table:
         hashes = table.column("gram").to_numpy().view(np.uint64)
         levels = count_level(table.column("n").to_numpy())
+        width = int(levels.sum()) * BITS // 8 + 8
         bits = np.zeros(width * 8, bool)
         for level in range(1, int(levels.max()) + 1):
             bits[CountFilter.places(hashes[levels >= level], level, width * 8).ravel().astype(np.int64)] = True
-        return pa.table({"segment": table.column("segment").slice(0, 1), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+        return pa.table({"kind": table.column("kind").slice(0, 1), "part": table.column("part").slice(0, 1),
+                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    segment = F.expr(f"cast(pmod(pmod(gram, {segments}) + if(gram < 0, {(1 << 64) % segments}, 0), {segments}) as int)")
-    built = grams.select("gram", "n", segment.alias("segment")).groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    bits = np.zeros((segments, width), np.uint8)
-    for row in built.toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits)
+    part = F.shiftrightunsigned("gram", CLASSES.bit_length() - 1) % F.lit(parts.tolist())[kind]
+    placed = grams.select("gram", "n", kind.alias("kind"), part.cast("int").alias("part"))
+    return stored(placed.groupBy("kind", "part").applyInArrow(fill, "kind int, part int, bits binary"), "count_filter"), parts
 
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from all `texts`; returns the model and the table of exact word counts (gram, n)."""
     words = stored(_counted(texts, lambda tokens: tokens), "word_counts")
-    n_tokens, n_types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    top = words.orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
-    common = np.sort(top.column("gram").to_numpy().view(np.uint64))
-
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        before = _before(tokens)
-        (a, known_a), (b, known_b) = _in(common, before), _in(common, tokens)
-        return (a * COMMON + b)[known_a & known_b].astype(np.uint64)
-
-    pair_counts = stored(_counted(texts, pairs), "pair_counts")
-    value = _sql_value("n")
-    followers = np.zeros(len(common))
-    for r in pair_counts.groupBy(F.expr(f"int(gram div {COMMON})").alias("a")).agg(F.sum(value).alias("n")).collect():
-        followers[r["a"]] = r["n"]
-    kept = words.where(F.col("n") * WORDS >= n_tokens)
-    counts = _build_filter(kept.unionAll(pair_counts))
-    total = kept.agg(F.sum(value)).first()[0] or 1.0
+    n_tokens, n_types, once, total = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.sum(_sql_value("n"))).first()
+    pairs = stored(_counted(texts, lambda tokens: pair_hashes(_before(tokens), tokens)), "pair_counts")
+    segments, parts = _build_filter(words.unionAll(pairs))
     frequent = words.where(F.col("n") * FREQUENT >= n_tokens).toArrow()
     exact = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(exact)
-    unseen = max(once, 1) / max(n_tokens, 1)
-    model = Model(counts, common, followers, 0.0, total, min(unseen, 0.5), n_types, exact[order], frequent.column("n").to_numpy()[order], n_tokens)
-    model.common_mass = float(word_probability(model, common).sum())
-    return model, words
+    unseen = min(max(once, 1) / max(n_tokens, 1), 0.5)
+    return Model(segments, parts, total or 1.0, unseen, n_types, exact[order], frequent.column("n").to_numpy()[order], n_tokens), words
 
 
 def _sql_value(column: str):
@@ -189,22 +219,44 @@ def _sql_value(column: str):
     return F.sqrt(low * F.greatest(F.ceil(F.pow(F.lit(STEP), level)) - 1, low))
 
 
-def word_probability(model: Model, words: np.ndarray) -> np.ndarray:
-    """Probability of each word without regard to the word before."""
-    return (1 - model.unseen) * level_value(model.counts.levels(words)) / model.total + model.unseen / (model.n_types + 1)
+def token_log10(model: Round, tokens: np.ndarray) -> np.ndarray:
+    """This round's share of each token's log10 probability given the one before; texts are separated by their ends.
+
+    The shares of all rounds add up to log10((pair + PRIOR * p) / (before + PRIOR)), where p is the token's
+    probability by itself: the first part belongs to the token's class, the second to that of the word before.
+    """
+    before, out = _before(tokens), np.zeros(len(tokens))
+    held = lambda words: np.flatnonzero(model.held[(words % np.uint64(CLASSES)).astype(np.int64)])
+
+    def counts(grams: np.ndarray) -> np.ndarray:
+        kinds, back = np.unique(grams, return_inverse=True)
+        return level_value(model.counts.levels(kinds))[back]
 
+    on = held(tokens)
+    p = (1 - model.unseen) * counts(tokens[on]) / model.total + model.unseen / (model.n_types + 1)
+    out[on] = np.log10(counts(pair_hashes(before[on], tokens[on])) + PRIOR * p)
+    on = held(before)
+    at, known = _in(model.exact, before[on])
+    followed = np.zeros(len(on))
+    followed[known] = model.exact_counts[at[known]]
+    followed[~known] = counts(before[on][~known])
+    out[on] -= np.log10(followed + PRIOR)
+    return out
+
+
+def _further_scores(keyed: DataFrame, turn: Round) -> DataFrame:
+    """What a later round adds to the score of each text: key, more_score."""
+    shared = keyed.sparkSession.sparkContext.broadcast(turn)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop, tokens, doc in _tokens(batch.column("text")):
+                sums = np.bincount(doc, weights=token_log10(shared.value, tokens), minlength=stop - begin)
+                yield pa.record_batch({"key": batch.column("key").slice(begin, stop - begin), "more_score": sums})
 
-def token_log10(model: Model, tokens: np.ndarray) -> np.ndarray:
-    """log10 probability of each token given the one before; texts are separated by their ends."""
-    kinds, back = np.unique(tokens, return_inverse=True)
-    p = word_probability(model, kinds)[back]
-    at, known = _in(model.common, tokens)
-    before, known_before = _in(model.common, _before(tokens))
-    on = np.flatnonzero(known & known_before)
-    pair, back = np.unique((before[on] * COMMON + at[on]).astype(np.uint64), return_inverse=True)
-    seen = level_value(model.counts.levels(pair))[back]
-    p[on] = (model.common_mass * seen + PRIOR * p[on]) / (model.followers[before[on]] + PRIOR)
-    return np.log10(p)
+    found = stored(keyed.select("key", "text").mapInArrow(run, "key long, more_score double").dropDuplicates(["key"]), "further_scores")
+    shared.unpersist()
+    return found
 
 
 def score(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
@@ -214,7 +266,8 @@ def score(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
     with one added to each. Null and empty texts consist of their end alone.
     """
     keyed = docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("key"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    turns = rounds(model)
+    shared = docs.sparkSession.sparkContext.broadcast(next(turns))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +288,10 @@ def score(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
 
     rows = stored(keyed.mapInArrow(run, f"doc_id {id_type}, held_out boolean, key long, n_tokens long, known long, logs double, score double, "
                                         "rare array<long>, times array<long>"), "token_scores")
+    more = [_further_scores(keyed, turn) for turn in turns]
+    if more:
+        added = reduce(DataFrame.unionAll, more).groupBy("key").agg(F.sum("more_score").alias("more_score"))
+        rows = rows.join(added, "key").withColumn("score", F.col("score") + F.col("more_score")).drop("more_score")
     tail = rows.select("key", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("key", F.col("w.rare").alias("gram"), F.col("w.times").alias("times"))
     tail = tail.join(words, "gram").groupBy("key").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))

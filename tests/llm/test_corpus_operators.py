@@ -133,6 +133,25 @@ def test_language_model_counts_are_exact_and_beat_single_words(spark, tmp_path):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_holds_all_pairs_in_any_number_of_rounds(spark, monkeypatch):
+    """9,000 words in fixed pairs, against the same formula on exact counts."""
+    rng = random.Random(37)
+    rows = [(i, " ".join(f"left{k} right{k}" for k in rng.choices(range(4500), k=100)), i % 5 == 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    tokens = {i: [None, *t.split(), None] for i, t, _ in rows}
+    learnt = [tokens[i] for i, _, held in rows if not held]
+    one, two = collections.Counter(w for t in learnt for w in t[1:]), collections.Counter(p for t in learnt for p in zip(t, t[1:]))
+    total, unseen, prior = sum(one.values()), sum(n == 1 for n in one.values()) / sum(one.values()), language_model.PRIOR
+    p = lambda w: (1 - unseen) * one[w] / total + unseen / (len(one) + 1)
+    want = {i: sum(np.log10((two[a, b] + prior * p(b)) / (one[a] + prior)) for a, b in zip(t, t[1:])) for i, t in tokens.items()}
+    model = language_model.fit(docs.where("not held_out").select("text"))
+    found = {r.doc_id: r.score for r in language_model.score(docs, *model).collect()}
+    assert found == pytest.approx(want, rel=0.02)
+    monkeypatch.setattr(language_model, "ROUND_BYTES", 40_000)
+    assert 1 < len(list(language_model.rounds(model[0]))) < 9
+    assert {r.doc_id: r.score for r in language_model.score(docs, *model).collect()} == pytest.approx(found)
+
+
 def test_count_filter_never_reads_too_low():
     rng = np.random.default_rng(1)
     hashes, counts = words.mix(np.arange(1, 5001, dtype=np.uint64)), rng.integers(1, 10_000, 5000)
