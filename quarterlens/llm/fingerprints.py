@@ -6,7 +6,8 @@ below its weight and a priority, and the word of lowest priority is the sample,
 level. Gamma variates are read from a table of quantiles, which takes a tenth of the time of logarithms.
 Two texts give the same sample with a probability equal to the generalised Jaccard similarity of
 their weights, the sum of smaller weights over the sum of larger ones. So the share of equal samples
-estimates that similarity, and equal texts have equal fingerprints.
+estimates that similarity s with a standard error of sqrt(s (1 - s) / SAMPLES), at most 0.0625, and
+equal texts have equal fingerprints.
 
 Priorities are kept as one integer per draw: the scaled logarithm above, the sample's hash below.
 The lowest integer is then a plain minimum, which is formed where the words of a text are, without
@@ -15,7 +16,6 @@ a shuffle of words.
 
 from __future__ import annotations
 
-from functools import reduce
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from quarterlens.llm.tables import number_rows, stored
 from quarterlens.session import read_table
 
-SAMPLES = 16
+SAMPLES = 64
+#: Draws made side by side; each such set takes a row of its own, which keeps the generated code small.
+TOGETHER = 16
 LEVELS = 512
 
 
@@ -39,9 +41,9 @@ def _gamma_quantiles() -> list[float]:
     return out
 
 
-def _sample(term: Column, log_weight: Column, draw: int) -> Column:
+def _sample(term: Column, log_weight: Column, draw: Column) -> Column:
     """Priority and identity of a weighted term in one draw; null where the weight is."""
-    h = F.xxhash64(term, F.lit(draw))
+    h = F.xxhash64(term, draw)
     bits = lambda skip, n: F.shiftrightunsigned(h, skip).bitwiseAND((1 << n) - 1)
     quantiles = _gamma_quantiles()
     step = F.lit(quantiles)[bits(0, 9).cast("int")]
@@ -66,20 +68,24 @@ def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
     each = each.where("word != ''").select(key, F.xxhash64("word").alias("term"), "side")
     times = lambda i: F.sum(F.when(F.col("side") == i, 1).otherwise(0))
     weights = each.groupBy(key, "term").agg(*(F.ln(times(i)).alias(f"w{i}") for i in range(len(sides))))  # null for a word that one side lacks
-    lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), k)).alias(f"s{i}_{k}") for i in range(len(sides)) for k in range(SAMPLES)]
-    flat = weights.groupBy(key).agg(*lowest)
-    return flat.select(key, *(F.array(*(f"s{i}_{k}" for k in range(SAMPLES))).alias(name) for i, name in enumerate(sides)))
+    weights = weights.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
+    draws = [F.col("turn") * TOGETHER + k for k in range(TOGETHER)]
+    lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), draw)).alias(f"s{i}_{k}") for i in range(len(sides)) for k, draw in enumerate(draws)]
+    flat = weights.groupBy(key, "turn").agg(*lowest)
+    turns = flat.select(key, F.struct("turn", *(F.array(*(f"s{i}_{k}" for k in range(TOGETHER))).alias(f"s{i}") for i in range(len(sides)))).alias("part"))
+    parts = turns.groupBy(key).agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    return parts.select(key, *(F.flatten(F.col(f"parts.s{i}")).alias(name) for i, name in enumerate(sides)))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal samples; two texts without words are alike, one without is unlike any other."""
-    same = [F.col(a)[k].eqNullSafe(F.col(b)[k]).cast("double") for k in range(SAMPLES)]
-    return reduce(Column.__add__, same) / F.lit(float(SAMPLES))
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), lambda same: same)) / F.lit(float(SAMPLES))
 
 
 def as_text(column: str) -> Column:
     """Eight hexadecimal digits per sample; zeros for a text without words."""
-    return F.concat(*(F.lpad(F.lower(F.hex(F.coalesce(F.col(column)[k], F.lit(0)).bitwiseAND(0xFFFFFFFF))), 8, "0") for k in range(SAMPLES)))
+    digits = F.transform(column, lambda x: F.lpad(F.lower(F.hex(F.coalesce(x, F.lit(0)).bitwiseAND(0xFFFFFFFF))), 8, "0"))
+    return F.array_join(digits, "")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

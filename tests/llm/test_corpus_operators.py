@@ -174,6 +174,22 @@ def test_fingerprints_estimate_weighted_similarity(spark, tmp_path):
     assert found[200].near_next == 1.0 and found[201].near_next == 0.0 and found[200].fingerprint == found[201].fingerprint
 
 
+def test_fingerprints_estimate_single_pairs(spark, tmp_path):
+    """Every estimate lies within five standard errors of 64 samples, and their errors are as large as those in all."""
+    rng = random.Random(31)
+    rows = [(i, prose(rng, 80, 60)) for i in range(200)]
+    save(spark.createDataFrame(rows, "doc_id long, text string"), tmp_path, "documents")
+    found = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    bag = lambda text: collections.Counter(text.lower().split())
+    true = lambda a, b: sum((bag(a) & bag(b)).values()) / sum((bag(a) | bag(b)).values())
+    pairs = []
+    for (i, text), (_, after) in zip(rows, rows[1:]):
+        cut = len(text) // 4
+        pairs += [(found[i].near_next, true(text, after)), (found[i].near_edited, true(text, text[: len(text) - cut] + after[:cut]))]
+    scaled = np.array([(near - s) / np.sqrt(s * (1 - s) / 64) for near, s in pairs])
+    assert abs(scaled).max() < 5 and np.sqrt(np.mean(scaled**2)) < 1.2
+
+
 def test_shards_are_even_gapless_and_computable(spark, docs):
     placed = sharding.assign_shards(docs, shards=5, order=("doc_id", "text")).collect()
     sizes = collections.Counter(r.shard for r in placed)
