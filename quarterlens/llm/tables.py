@@ -36,3 +36,11 @@ def number_rows(frame: DataFrame, *order: str, name: str = "row_number") -> tupl
     offsets = frame.sparkSession.createDataFrame(starts, f"{part} int, _number_start long")
     out = placed.join(F.broadcast(offsets), part).withColumn(name, F.col("_number_start") + F.col(at))
     return out.drop(part, at, "_number_start"), total
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """`name`, or with underscores at its end if `columns` has it, in whatever case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -91,8 +91,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts data[offsets[i]:offsets[i + 1]]."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> Words:
+    """Words of the texts data[offsets[i]:offsets[i + 1]]; without `fold_case`, Ab and ab differ."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.logical_not(SPACE[data], out=inside[1:-1])
     edge = np.flatnonzero(inside[1:] != inside[:-1])
@@ -101,8 +101,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     joins = joins[inside[joins] & inside[joins + 1]]  # a text that follows another without white space between
     if len(joins):
         start, end = np.sort(np.concatenate([start, joins])), np.sort(np.concatenate([end, joins]))
-    lower = np.frombuffer(data.tobytes().lower(), dtype=np.uint8)
-    return Words(span_hashes(lower, start, end), start, end, np.searchsorted(start, offsets))
+    hashed = np.frombuffer(data.tobytes().lower(), dtype=np.uint8) if fold_case else data
+    return Words(span_hashes(hashed, start, end), start, end, np.searchsorted(start, offsets))
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
