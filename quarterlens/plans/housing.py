@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.functions.distributions import t_two_sided
 from quarterlens.operators import profile as PR
+from quarterlens.operators import tree as T
 from quarterlens.operators.scan import exact_sample
 from quarterlens.session import read_table
 
@@ -163,81 +164,72 @@ def above_median_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Trees and segments
 # ------------------------------------------------------------------------------------
 
-def _tree_rows(df: DataFrame) -> DataFrame:
-    va = VectorAssembler(inputCols=PREDICTORS, outputCol="features", handleInvalid="skip")
-    return va.transform(_complete(df))
+TREE_TEXTS = ["ocean_proximity"]
+COMPLEXITY = 0.01
 
 
-def fit_tree(df: DataFrame, minsplit: int = 20, maxdepth: int = 30, seed: int = 7):
-    """Variance-reduction tree; a node needs ``minsplit`` rows to split (children at least a third)."""
-    dt = DecisionTreeRegressor(featuresCol="features", labelCol=TARGET, maxDepth=min(maxdepth, 30),
-                               minInstancesPerNode=max(1, round(minsplit / 3)), leafCol="leaf", seed=seed,
-                               maxBins=64)
-    rows = _tree_rows(df)
-    return rows, dt.fit(rows)
+def _tree_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks with missing bedroom counts filled by regression."""
+    df = _blocks(spark, tables_dir)
+    return df.drop("total_bedrooms").join(regression_imputed(df).select("block_id", "total_bedrooms"), "block_id")
+
+
+def _fold(folds: int, seed: int = 11):
+    return 1 + F.pmod(F.xxhash64(F.lit(seed), F.col("block_id")), F.lit(folds)).cast("int")
 
 
-def fit_value_tree(spark: SparkSession, tables_dir: str, minsplit: int = 20, maxdepth: int = 30) -> DataFrame:
-    """Leaf table of the fitted tree: rows, mean value, share of rows and squared error."""
-    rows, model = fit_tree(_blocks(spark, tables_dir), minsplit, maxdepth)
-    scored = model.transform(rows)
-    total = scored.count()
-    return scored.groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean"),
-        F.sum((F.col(TARGET) - F.col("prediction")) ** 2).alias("sse")).select(
-        F.col("leaf").cast("int"), "n", "mean", (F.col("n") / F.lit(total)).alias("share"), "sse",
-        F.lit(model.depth).alias("tree_depth"), F.lit(model.numNodes).alias("tree_nodes"))
+def fit_value_tree(spark: SparkSession, tables_dir: str, min_split: int = 20, max_depth: int = 30, complexity: float = COMPLEXITY) -> DataFrame:
+    """Node table of a pruned regression tree for house value: rule, size, mean, error and complexity.
+
+    Children have a third of ``min_split`` rows at least. Node 1 is the root; the children of node i are 2i,
+    which has the lower mean, and 2i + 1."""
+    least = round(min_split / 3)
+    forest = T.grow(_tree_rows(spark, tables_dir), TARGET, PREDICTORS, TREE_TEXTS, min_split, [least], max_depth, complexity)
+    rows = T.node_table(forest, T.pruning_levels(forest, leaf_size=least), complexity, least)
+    return spark.createDataFrame(rows, "node_id bigint, n bigint, share double, mean double, sse double, split_column string, "
+                                       "split_value double, complexity double, rule string")
 
 
 def score_value_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = fit_tree(_blocks(spark, tables_dir))
-    return model.transform(rows).select("block_id", F.col(TARGET).alias("actual"),
-                                        F.col("prediction").alias("predicted"), F.col("leaf").cast("int"))
-
-
-def _cv_errors(df: DataFrame, settings: list[tuple[int, int]], folds: int = 5, seed: int = 11) -> list[tuple]:
-    """Relative cross-validated error (SSE over total sum of squares) per (minsplit, maxdepth)."""
-    rows = _tree_rows(df).withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("block_id")), F.lit(folds)))
-    rows = rows.persist()
-    out = []
-    for minsplit, maxdepth in settings:
-        errs = []
-        for k in range(folds):
-            train, test = rows.where(F.col("_fold") != k), rows.where(F.col("_fold") == k)
-            dt = DecisionTreeRegressor(featuresCol="features", labelCol=TARGET, maxDepth=maxdepth,
-                                       minInstancesPerNode=max(1, round(minsplit / 3)), seed=seed, maxBins=64)
-            pred = dt.fit(train).transform(test)
-            r = pred.agg(F.sum((F.col(TARGET) - F.col("prediction")) ** 2).alias("sse"),
-                         F.var_pop(TARGET).alias("v"), F.count(F.lit(1)).alias("n")).collect()[0]
-            errs.append(r["sse"] / (r["v"] * r["n"]) if r["v"] else None)
-        good = [e for e in errs if e is not None]
-        mean = sum(good) / len(good)
-        sd = (sum((e - mean) ** 2 for e in good) / (len(good) - 1)) ** 0.5 if len(good) > 1 else 0.0
-        out.append((minsplit, maxdepth, mean, sd / len(good) ** 0.5))
-    rows.unpersist()
-    return out
-
-
-def tree_cp_table(spark: SparkSession, tables_dir: str, max_depth: int = 8) -> DataFrame:
-    """Cross-validated relative error by tree depth, with the minimum and one-SE choices."""
-    errs = _cv_errors(_blocks(spark, tables_dir), [(20, d) for d in range(1, max_depth + 1)])
-    best = min(errs, key=lambda e: e[2])
-    one_se = min((e for e in errs if e[2] <= best[2] + best[3]), key=lambda e: e[1])
-    rows = [(d, 2 ** d - 1, err, se, d == best[1], d == one_se[1]) for _, d, err, se in errs]
-    return spark.createDataFrame(rows, "max_depth int, max_splits int, xerror double, xstd double, "
-                                       "chosen_min boolean, chosen_one_se boolean")
-
-
-def tune_value_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grid of minimum split 5..20 (step 5) by depth 8..15 (step 7); best five settings by
-    cross-validated error, the best refitted on all rows."""
-    df = _blocks(spark, tables_dir)
-    settings = [(m, d) for m in (5, 10, 15, 20) for d in (8, 15)]
-    errs = sorted(_cv_errors(df, settings, folds=3), key=lambda e: (e[2], e[0], e[1]))[:5]
-    _, model = fit_tree(df, errs[0][0], errs[0][1])
-    rows = [(i + 1, m, d, err, se, model.numNodes if i == 0 else None) for i, (m, d, err, se) in enumerate(errs)]
-    return spark.createDataFrame(rows, "rank int, minsplit int, maxdepth int, xerror double, xstd double, "
-                                       "refit_nodes int")
+    """Each block's actual value and the mean of its leaf in the fitted tree."""
+    rows = _tree_rows(spark, tables_dir)
+    forest = T.grow(rows, TARGET, PREDICTORS, TREE_TEXTS, complexity=COMPLEXITY)
+    leaf = T.predicted(forest, T.pruning_levels(forest), COMPLEXITY)
+    return rows.select("block_id", F.col(TARGET).alias("actual"), leaf.alias("_leaf")).select(
+        "block_id", "actual", F.col("_leaf.mean").alias("predicted"), F.col("_leaf.node_id").alias("leaf"))
+
+
+def tree_cp_table(spark: SparkSession, tables_dir: str, folds: int = 10) -> DataFrame:
+    """The nested subtrees of the fitted tree with their error in and out of sample, relative to the root's.
+
+    ``chosen_min`` marks the least cross-validated error, ``chosen_one_se`` the smallest subtree within one
+    standard error of it."""
+    forest = T.grow(_tree_rows(spark, tables_dir), TARGET, PREDICTORS, TREE_TEXTS, complexity=COMPLEXITY, folds=folds, fold=_fold(folds))
+    table = T.cross_validated(forest, folds, COMPLEXITY)
+    best = min(table, key=lambda r: r["xerror"])
+    near = next(r for r in table if r["xerror"] <= best["xerror"] + best["xstd"])
+    return spark.createDataFrame([(*r.values(), r is best, r is near) for r in table],
+                                 "complexity double, splits int, error double, xerror double, xstd double, chosen_min boolean, chosen_one_se boolean")
+
+
+def tune_value_tree(spark: SparkSession, tables_dir: str, splits: range = range(5, 21), depths: range = range(8, 16), folds: int = 10,
+                    best: int = 5) -> DataFrame:
+    """The settings of minimum split and depth with the least cross-validated error over the whole grid.
+
+    All settings share one growth of the trees: a setting's tree is what its limits leave of them. Each is
+    judged by its best subtree; equal errors go to the smaller limits. ``leaves`` and ``error`` are those of the
+    setting's tree on all rows, pruned at ``complexity``."""
+    least = {m: round(m / 3) for m in splits}
+    forest = T.grow(_tree_rows(spark, tables_dir), TARGET, PREDICTORS, TREE_TEXTS, min(splits), sorted(set(least.values())), max(depths), COMPLEXITY,
+                    folds, _fold(folds))
+    found = []
+    for m in splits:
+        for d in depths:
+            row = min(T.cross_validated(forest, folds, COMPLEXITY, least[m], m, d), key=lambda r: r["xerror"])
+            found.append((row["xerror"], m, d, row))
+    top = sorted(found, key=lambda x: x[:3])[:best]
+    return spark.createDataFrame([(i + 1, m, d, x, r["xstd"], r["complexity"], r["splits"] + 1, r["error"]) for i, (x, m, d, r) in enumerate(top)],
+                                 "rank int, min_split int, max_depth int, xerror double, xstd double, complexity double, leaves int, error double")
 
 
 SEGMENT_FEATURES = ["median_income", "housing_median_age", "total_rooms", "population", "households",
