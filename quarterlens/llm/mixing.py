@@ -6,7 +6,8 @@ expected tokens of each domain match its target: projected gradient descent on t
 each weighted by the tokens that the domain has. The gradient of a document depends only on its own
 probabilities and on one gap per domain, so an iteration is one parallel pass that returns one
 total per domain. The mix is as large as the domain with the greatest surplus demands, so that the
-other domains are repeated and no document has to go.
+other domains are repeated and no document has to go: rates lie between 1 and `MOST`. A domain with too
+few tokens to reach its target at that rate comes as close as it can.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quarterlens.session import read_table
 LABELLED = 20_000
 BUCKETS = 1 << 14
 CLOSE = 1e-3
+#: Times that a document is drawn at most. More turns of the same text teach a model little.
+MOST = 8
 #: Share of each language in the mix, and of good text within it.
 LANGUAGES = {"en": 0.58, "de": 0.14, "fr": 0.14, "es": 0.14}
 GOOD = 0.9
@@ -48,14 +51,14 @@ def _table(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield begin, stop, *_features(*text_bytes(column.slice(begin, stop - begin)))
 
 
-def fit_domains(labelled: DataFrame, domains: list[str], bound: int = LABELLED) -> np.ndarray:
-    """Log-weights of each feature for each domain (naive Bayes) from labelled texts (doc_id, text, domain).
+def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], bound: int = LABELLED) -> np.ndarray:
+    """Log-weights of each feature for each domain (naive Bayes) from the labelled texts of `docs`.
 
-    At most `bound` documents take part, those with the lowest hash of their id. Labels outside
-    `domains` are ignored; a domain without labelled text gets even weights.
+    `labelled` has doc_id and domain. At most `bound` documents take part, those with the lowest hash of
+    their id; they are chosen without their texts, and other texts are read past and not moved. Labels
+    outside `domains` are ignored; a domain without labelled text gets even weights.
     """
-    order = F.xxhash64("doc_id", F.lit("domain"))
-    ids = labelled.where(F.col("domain").isin(domains)).select("doc_id", order.alias("h")).orderBy("h").limit(bound).select("doc_id").distinct()
+    picked = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain").distinct().orderBy(F.xxhash64("doc_id", F.lit("domain")), "domain").limit(bound)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(domains), BUCKETS), np.int64)
@@ -66,7 +69,7 @@ def fit_domains(labelled: DataFrame, domains: list[str], bound: int = LABELLED)
         at = np.flatnonzero(total)
         yield pa.record_batch({"at": at, "n": total.ravel()[at]})
 
-    rows = labelled.where(F.col("domain").isin(domains)).join(ids, "doc_id").select("text", "domain")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "domain")
     sums = rows.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(len(domains) * BUCKETS, 0.5)
     counts[sums.column("at").to_numpy()] += sums.column("n").to_numpy()
@@ -104,7 +107,7 @@ def _rates(posterior: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Rates after the gradient steps so far; a step holds one relative gap per domain."""
     rate = np.ones(len(posterior))
     for gap in steps:
-        rate = np.maximum(0, rate - posterior @ gap)
+        rate = np.clip(rate - posterior @ gap, 1, MOST)
     return rate
 
 
@@ -131,25 +134,27 @@ def _totals(docs: DataFrame, steps: np.ndarray) -> np.ndarray:
 def fit_steps(docs: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, float]:
     """Gradient steps that bring documents (n_tokens, posterior) to the target shares, and the gap left.
 
-    The fit ends when every domain is within `CLOSE` of its target, or when a step no longer brings
-    the domains closer, as happens when two domains cannot be told apart; the gap then says so.
+    The fit ends when every domain is within `CLOSE` of its target, or of all that `MOST` turns can give, or
+    when a step no longer brings the domains closer, as happens when two domains cannot be told apart.
+    The gap says how far the worst domain is from its target, relative to it.
     """
     steps = np.zeros((0, len(targets)))
     start = now = _totals(docs, steps)
     if not start.sum():
         return steps, 0.0
     share = targets / targets.sum()
-    goal = share * (start / share).max()
+    target = share * (start / share).max()
+    goal = np.minimum(target, MOST * start)
     left = [np.abs(now / goal - 1).max()]
     while left[-1] > CLOSE and (len(left) < 3 or left[-1] < 0.999 * left[-3]):
         steps = np.vstack([steps, (now - goal) / start])
         now = _totals(docs, steps)
         left.append(np.abs(now / goal - 1).max())
-    return steps, float(left[-1])
+    return steps, float(np.abs(now / target - 1).max())
 
 
 def add_rates(docs: DataFrame, steps: np.ndarray) -> DataFrame:
-    """Add rate, and copies: the rate rounded up or down at random by doc_id, once at least."""
+    """Add rate, and copies: the rate rounded up or down at random by doc_id, so that the rate is its mean."""
     docs = docs.drop("rate", "copies")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,18 +164,18 @@ def add_rates(docs: DataFrame, steps: np.ndarray) -> DataFrame:
 
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "rate double"])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
-    return docs.mapInArrow(add, fields).withColumn("copies", F.greatest(F.lit(1), F.floor(F.col("rate") + draw)).cast("int"))
+    return docs.mapInArrow(add, fields).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> tuple[DataFrame, float]:
     """Add n_tokens, posterior, rate and copies to all columns of `docs`, and return the gap left.
 
-    `labelled` has doc_id, text and domain. Null and empty texts have no tokens and equal
+    `labelled` has the doc_id and domain of some documents. Null and empty texts have no tokens and equal
     probabilities. Repeated rows get equal rates. Without labelled texts all domains look alike and
     every rate is 1.
     """
     domains = sorted(targets)
-    soft = domain_posteriors(docs, fit_domains(labelled, domains))
+    soft = domain_posteriors(docs, fit_domains(docs, labelled, domains))
     steps, gap = fit_steps(stored(soft.select("n_tokens", "posterior"), "posteriors"), np.array([targets[d] for d in domains]))
     return add_rates(soft, steps), gap
 
@@ -178,7 +183,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents with their domain: language and text quality."""
     quality = labels.where("quality in (0, 1)").select("doc_id", F.when(F.col("quality") == 1, "good").otherwise("poor").alias("kind")).distinct()
-    return docs.join(quality, "doc_id").select("doc_id", "text", F.concat_ws(":", "lang", "kind").alias("domain"))
+    return docs.select("doc_id", "lang").join(quality, "doc_id").select("doc_id", F.concat_ws(":", "lang", "kind").alias("domain"))
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

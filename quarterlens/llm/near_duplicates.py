@@ -165,7 +165,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     shape = nodes.select("node", F.struct("n_shingles", *PARITY).alias("shape"))
     postings = nodes.mapInArrow(_postings, "key long, node long")
-    lists = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # Near copies share many lists that have the same members; one of those will do.
+    same = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"set_{i}") for i in range(2)]
+    lists = postings.groupBy("key").agg(F.count("*").alias("members"), *same).where("members > 1")
+    lists = lists.groupBy("members", "set_0", "set_1").agg(F.min("key").alias("key")).select("key", "members")
     lists = stored(postings.join(lists, "key"), "shared_lists")
     wanted = lists.select("node").distinct().join(nodes, "node").select("node", "doc_id", "text_hash")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).alias("d").join(

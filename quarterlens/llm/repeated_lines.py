@@ -87,11 +87,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     runs = repeated_runs(docs)
     rows = docs.withColumn("_hash", F.xxhash64("text")).alias("d").join(
-        runs.alias("r"), F.expr("d._hash = r.text_hash and d.doc_id <=> r.doc_id"), "left").select("d.*", "r.runs").drop("_hash")
+        runs.alias("r"), F.expr("d._hash = r.text_hash and d.doc_id <=> r.doc_id"), "left").select("d.*", F.col("r.runs").alias("_runs")).drop("_hash")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_without(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())]
+            done = [_without(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("_runs").to_pylist())]
             yield pa.record_batch({c: batch.column(c) for c in columns} | {
                 "text": pa.array([d[0] for d in done], batch.schema.field("text").type),
                 "n_lines": pa.array([d[1] for d in done], pa.int64()), "n_removed": pa.array([d[2] for d in done], pa.int64())})

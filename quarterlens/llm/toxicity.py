@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from quarterlens.llm.tables import stored
 from quarterlens.llm.words import Words, chunks, mix, split_words, text_bytes
 from quarterlens.session import read_table
 
@@ -140,19 +141,20 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray, ordinary_weight: float) -> tupl
     return 4 / max(gap, 1e-6), middle
 
 
-def fit(labelled: DataFrame, per_class: int = LABELLED_PER_CLASS) -> Contrast:
-    """Fit both models on labelled texts (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> Contrast:
+    """Fit both models on the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) covers.
 
     At most `per_class` documents of each class take part, those with the lowest hash of their id,
-    which bounds the model that is sent to the workers. One in five of them is kept from the counts
-    and fits the logistic curve. Rows without a label are ignored. With no labelled text of one
-    class every document scores below (none toxic) or above (all toxic) one half.
+    which bounds the model that is sent to the workers. They are chosen by id and class alone, so that
+    other texts are read past and not moved. One in five of them is kept from the counts and fits the
+    logistic curve. Rows without a label are ignored. With no labelled text of one class every document
+    scores below (none toxic) or above (all toxic) one half.
     """
-    ranked = labelled.where("toxic in (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id", F.lit("fit")).alias("rank"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).distinct()
+    ranked = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("rank", F.xxhash64("doc_id", F.lit("fit")))
     chosen = [ranked.where(F.col("toxic") == c).orderBy("rank", "doc_id").limit(per_class) for c in (0, 1)]
-    picked = chosen[0].unionAll(chosen[1]).select("doc_id", F.pmod("rank", F.lit(5)).alias("fold")).distinct()
-    texts = labelled.where("toxic in (0, 1)").join(picked, "doc_id").select(
-        "doc_id", F.col("toxic").cast("long").alias("toxic"), "text", "fold")
+    picked = chosen[0].unionAll(chosen[1]).select("doc_id", "toxic", F.pmod("rank", F.lit(5)).alias("fold"))
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled_texts")
     table = (texts.where("fold > 0").select("text", "toxic")
              .mapInArrow(_counted, "word long, stem long, toxic long, ordinary long")
              .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow())
@@ -185,19 +187,14 @@ def score(docs: DataFrame, model: Contrast) -> DataFrame:
     return docs.mapInArrow(run, fields)
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents open to learning: those whose crc32(doc_id) is not a multiple of five."""
-    open_rows = docs.where(~held_out()).select("doc_id", "text")
-    return open_rows.join(labels.select("doc_id", "toxic").distinct(), "doc_id")
-
-
-def held_out():
+def held_out() -> Column:
+    """Documents that no label is learnt from: those whose crc32(doc_id) is a multiple of five."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and class of every document, learnt from labelled documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = fit(docs.where(~held_out()), read_table(spark, tables_dir, "labels"))
     scored = score(docs.select("doc_id", "text", held_out().alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")

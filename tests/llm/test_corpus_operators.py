@@ -262,7 +262,7 @@ def test_toxicity_separates_held_out_texts(spark):
             body[rng.randrange(60)] = rng.choice(["blorkhead", "blorkheads", "zumpnik"])
         rows.append((i, " ".join(body), int(toxic)))
     table = spark.createDataFrame([*rows, (600, None, 0), (601, "text", None)], "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 400"))
+    model = toxicity.fit(table.drop("toxic"), table.where("doc_id < 400"))
     found = toxicity.score(table.where("doc_id >= 400"), model).collect()
     assert all(0 <= r.score <= 1 for r in found) and len(found) == 202
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in found if r.toxic is not None]) > 0.95
@@ -304,7 +304,7 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, text string, domain string, toxic int")
     assert near_duplicates.drop_near_duplicates(none).count() == 0
     assert repeated_lines.drop_repeated_lines(none).count() == 0
-    assert toxicity.score(none, toxicity.fit(labels)).count() == 0
+    assert toxicity.score(none, toxicity.fit(labels, labels)).count() == 0
     assert mixing.mix_documents(none, labels, {"a": 1.0})[0].count() == 0
     assert decontamination.drop_contaminated(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert web_pages.extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
