@@ -36,19 +36,28 @@ def as_text(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS])
 
 
-def read_filing_files(spark: SparkSession, folder: str, glob: str = "*.SDF") -> DataFrame:
-    """Reads every ``;``-delimited filing file under ``folder`` as text rows.
-
-    Quotes are not special (definitions may open with one and are kept as filed);
-    the file name becomes ``source_file``.
-    """
-    df = (
-        spark.read.option("sep", ";").option("header", True).option("quote", "")
-        .option("inferSchema", False).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob).csv(folder)
-    )
-    renamed = df.withColumnsRenamed({k: v for k, v in FILE_HEADERS.items() if k in df.columns})
-    return as_text(renamed.withColumn("source_file", F.col("_metadata.file_name")))
+def parse_filing_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed facts, and rejected lines with a reason, from numbered lines of filing files.
+
+    Line 1 of a file is its header, and empty lines are passed over. Fields are split at every ``;``, and
+    quotes are ordinary characters. Each good line gives one fact, copied files and repeated lines
+    included; an empty text field is null."""
+    fields = F.split("line", ";", -1)
+    names = RAW_COLUMNS[1:]
+    cut = lines.where("line_no > 1 and line != ''").withColumn("_f", fields)
+    field = {name: F.get("_f", F.lit(i)) for i, name in enumerate(names)}
+    reason = (F.when(F.size("_f") != len(names), F.lit(f"line does not have {len(names)} fields"))
+              .when(parse_yyyymmdd(field["call_date"]).isNull(), F.lit("call_date is not a yyyyMMdd date"))
+              .when(parse_yyyymmdd(field["last_update"]).isNull(), F.lit("last_update is not a yyyyMMdd date"))
+              .when(~field["bank_rssd_id"].rlike("^[0-9]+$") | field["bank_rssd_id"].try_cast("bigint").isNull(), F.lit("filer id is not an integer")))
+    checked = cut.withColumn("reject_reason", reason)
+    text = lambda name: F.nullif(field[name], F.lit(""))
+    facts = checked.where("reject_reason is null").select(
+        "path", "line_no", F.element_at(F.split("path", "/"), -1).alias("source_file"), field["bank_rssd_id"].cast("bigint").alias("entity"),
+        text("mdrm").alias("item"), parse_yyyymmdd(field["call_date"]).alias("period"), coerce_numeric(field["value"]).alias("value"),
+        parse_yyyymmdd(field["last_update"]).alias("last_update"), text("short_definition").alias("definition"),
+        text("call_schedule").alias("schedule"), text("line_number").alias("line_number"))
+    return facts, checked.where("reject_reason is not null").select("path", "line_no", "line", "reject_reason")
 
 
 def write_filing_files(rows: DataFrame, folder: str) -> None:
