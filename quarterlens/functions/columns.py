@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,3 +65,20 @@ def yes_no(cond: Column) -> Column:
 
 def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), None).otherwise(col)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, where ``value`` is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def total(numbers: Column) -> Column:
+    """Sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda a, x: a + x)
+
+
+def lagged_products(numbers: Column, lag: Column | int) -> Column:
+    """Sum over an array of each element times the one ``lag`` places before it."""
+    lag = lag if isinstance(lag, Column) else F.lit(lag)
+    rest = F.greatest(F.size(numbers) - lag, F.lit(0))
+    return total(F.zip_with(F.slice(numbers, lag + 1, rest), F.slice(numbers, F.lit(1), rest), lambda x, y: x * y))

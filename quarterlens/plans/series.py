@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterlens.functions.columns import lagged_products, let, total
 from quarterlens.operators import tsmodels as TS
 from quarterlens.plans.filings import FilingInputs
 
@@ -55,15 +56,12 @@ def series_time_split(spark: SparkSession, tables_dir: str, rate: float = 0.8) -
 def acf_arrays(s: DataFrame, lags: int = 10) -> DataFrame:
     """Adds ``acf`` (array, index k-1 = lag k) for k < n; null entries for constant series."""
     n = F.size("xs")
-    m = F.aggregate("xs", F.lit(0.0), lambda a, x: a + x) / n
-    c0 = F.aggregate("xs", F.lit(0.0), lambda a, x: a + (x - m) * (x - m))
 
-    def ck(k):
-        return F.aggregate(F.sequence(F.lit(k + 1), F.greatest(n, F.lit(k + 1))), F.lit(0.0),
-                           lambda a, t: a + F.when(t <= n, (F.element_at("xs", t) - m)
-                                                   * (F.element_at("xs", t - k) - m)).otherwise(0.0))
+    def shares(e: Column) -> Column:
+        return let(lagged_products(e, 0), lambda c0: F.array(*(lagged_products(e, k) / c0 for k in range(1, lags + 1))))
 
-    acf = F.array(*[F.when(F.array_min("xs") < F.array_max("xs"), ck(k) / c0) for k in range(1, lags + 1)])
+    found = let(total(F.col("xs")) / n, lambda m: let(F.transform("xs", lambda x: x - m), shares))
+    acf = F.when(F.array_min("xs") < F.array_max("xs"), found).otherwise(F.array(*[F.lit(None).cast("double")] * lags))
     return s.withColumn("n", n).withColumn("acf", acf)
 
 
@@ -110,6 +108,48 @@ def adf_test(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "stationary boolean")
 
 
+#: KPSS statistic above which a series is not level-stationary, at the 5 % level.
+KPSS_LIMIT = 0.463
+
+
+def kpss_statistic(xs: Column) -> Column:
+    """KPSS statistic for level stationarity: squared running sums of the deviations from the mean, over the
+    long-run variance with Bartlett weights and floor(3 sqrt(n) / 13) lags."""
+    n = F.size(xs)
+    lags = F.floor(3 * F.sqrt(n) / 13).cast("int")
+
+    def of_deviations(e: Column) -> Column:
+        start = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("t"))
+        sums = F.aggregate(e, start, lambda a, x: F.struct((a["s"] + x).alias("s"), (a["t"] + (a["s"] + x) * (a["s"] + x)).alias("t")))["t"]
+        weighted = F.transform(F.sequence(F.lit(1), F.greatest(lags, F.lit(1))), lambda j: (1 - j / (lags + 1)) * lagged_products(e, j))
+        variance = lagged_products(e, 0) + F.when(lags > 0, 2 * total(weighted)).otherwise(0.0)
+        return sums / (n * variance)
+
+    return let(total(xs) / n, lambda m: let(F.transform(xs, lambda x: x - m), of_deviations))
+
+
+def kpss_orders(s: DataFrame) -> DataFrame:
+    """Smallest differencing order up to 2 that makes each series (``xs``) level-stationary.
+
+    A difference whose values are all equal, up to rounding, or with fewer than two values counts as
+    stationary and has no statistic. Where no order will do, ``d`` is 2 and ``stationary_found`` false."""
+    difference = lambda x: F.zip_with(F.slice(x, F.lit(2), F.greatest(F.size(x) - 1, F.lit(0))), F.slice(x, F.lit(1), F.greatest(F.size(x) - 1, F.lit(0))), lambda a, b: a - b)
+    rounding = F.coalesce(F.array_max(F.transform("xs", lambda x: F.abs(x))), F.lit(0.0)) * 1e-14
+    out = s.withColumn("_x0", F.col("xs")).withColumn("_x1", difference(F.col("_x0"))).withColumn("_x2", difference(F.col("_x1")))
+    for d in range(3):
+        x = F.col(f"_x{d}")
+        out = out.withColumn(f"_k{d}", F.when((F.size(x) > 1) & (F.array_max(x) - F.array_min(x) > rounding), kpss_statistic(x)))
+    fine = lambda d: F.coalesce(F.col(f"_k{d}") <= KPSS_LIMIT, F.lit(True))
+    one = lambda d: F.struct(F.lit(d).alias("d"), F.col(f"_k{d}").alias("kpss_stat"), fine(d).alias("stationary_found"))
+    chosen = F.when(fine(0), one(0)).when(fine(1), one(1)).otherwise(one(2))
+    return out.withColumn("_one", chosen).select("entity", "item", "_one.*")
+
+
+def kpss_differencing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differencing order of every panel series by the KPSS test, as the automatic choice of a model needs."""
+    return kpss_orders(nonnull_series(spark, tables_dir))
+
+
 def choose_differencing(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = nonnull_series(spark, tables_dir).select("entity", "item", "xs")
 
