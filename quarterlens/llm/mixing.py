@@ -3,7 +3,7 @@
 A classifier learnt from a labelled table gives every document a probability for each domain. Each
 document then gets a non-negative rate, the number of times it is to be drawn, such that the
 expected tokens of each domain match its target: projected gradient descent on the squared gaps,
-each weighted by the tokens that the domain has. The gradient of a document depends only on its own
+weighted by the tokens that domains share. The gradient of a document depends only on its own
 probabilities and on one gap per domain, so an iteration is one parallel pass that returns one
 total per domain. The mix is as large as the domain with the greatest surplus demands, so that the
 other domains are repeated and no document has to go: rates lie between 1 and `MOST`. A domain with too
@@ -115,20 +115,26 @@ def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return batch.column("posterior").flatten().to_numpy().reshape(-1, width)
 
 
-def _totals(docs: DataFrame, steps: np.ndarray) -> np.ndarray:
-    """Expected tokens of each domain at the rates after `steps`."""
+def _totals(docs: DataFrame, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain at the rates after `steps`, and the tokens that each pair of domains shares.
+
+    Documents whose rate lies at a bound don't count for the latter, as they hardly answer to a step.
+    """
     width = steps.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(width)
+        total = np.zeros((width + 1, width))
         for batch in batches:
-            p = _matrix(batch, width)
-            total += (_rates(p, steps) * batch.column("n_tokens").to_numpy()) @ p
-        yield pa.record_batch({"domain": np.arange(width), "total": total})
+            p, n = _matrix(batch, width), batch.column("n_tokens").to_numpy()
+            rate = _rates(p, steps)
+            free = n * ((rate > 1) & (rate < MOST)) if len(steps) else n
+            total += np.vstack([(rate * n) @ p, (p * free[:, None]).T @ p])
+        yield pa.record_batch({"cell": np.arange(total.size), "total": total.ravel()})
 
-    sums = docs.select("n_tokens", "posterior").mapInArrow(run, "domain long, total double").groupBy("domain").agg(F.sum("total"))
+    sums = docs.select("n_tokens", "posterior").mapInArrow(run, "cell long, total double").groupBy("cell").agg(F.sum("total"))
     found = dict(tuple(r) for r in sums.collect())
-    return np.array([found.get(d, 0.0) for d in range(width)])
+    table = np.array([found.get(i, 0.0) for i in range((width + 1) * width)]).reshape(width + 1, width)
+    return table[0], table[1:]
 
 
 def fit_steps(docs: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, float]:
@@ -139,17 +145,22 @@ def fit_steps(docs: DataFrame, targets: np.ndarray) -> tuple[np.ndarray, float]:
     The gap says how far the worst domain is from its target, relative to it.
     """
     steps = np.zeros((0, len(targets)))
-    start = now = _totals(docs, steps)
+    start, shared = _totals(docs, steps)
+    now = start
     if not start.sum():
         return steps, 0.0
     share = targets / targets.sum()
     target = share * (start / share).max()
     goal = np.minimum(target, MOST * start)
-    left = [np.abs(now / goal - 1).max()]
-    while left[-1] > CLOSE and (len(left) < 3 or left[-1] < 0.999 * left[-3]):
-        steps = np.vstack([steps, (now - goal) / start])
-        now = _totals(docs, steps)
+    # With gaps weighted by the inverse of what domains share, a full step is exact where no rate meets a bound.
+    left, best = [np.abs(now / goal - 1).max()], (now, steps)
+    while left[-1] > CLOSE and (len(left) < 4 or min(left[-2:]) < 0.9 * min(left[:-2])):
+        steps = np.vstack([steps, np.linalg.pinv(shared, rcond=1e-9, hermitian=True) @ (now - goal)])
+        now, shared = _totals(docs, steps)
         left.append(np.abs(now / goal - 1).max())
+        if left[-1] == min(left):
+            best = now, steps
+    now, steps = best
     return steps, float(np.abs(now / target - 1).max())
 
 
