@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -299,6 +300,33 @@ def test_style_tree_judges_named_elements_in_articles(spark):
     assert found == {f"Story {i}\nNote {i}" for i in range(12)}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p><3 you all", "<3 you all"),
+    ("<p title='it's here'>One</p><p>Two</p><p>Three</p>", "One\nTwo\nThree"),
+    ('<div title="5" tall">Text</div>', "Text"),
+    ('<p title="never closed>One</p><p>Two', "One\nTwo"),
+    ("<p>a < b, <!-- not this --> b > c</p", "a < b, b > c"),
+    ('<p data-x="class=ad">Text</p>', "Text"),
+    ('<article>Text<div class="comments">First!</div><div class="advert">Buy</div></article>', "Text"),
+    ('<article>Text</article><div id="comments"><article>Me too</article></div>', "Text")])
+def test_odd_markup_and_comments(page, text):
+    assert web_pages.main_text(page, []) == text
+
+
+@pytest.mark.parametrize("piece", ['<a "', "<div>", "<a b='", "<!--", '<div class="search"><article>', "<head>", "</p><section>"])
+def test_time_grows_with_the_page_only(piece):
+    """Pages of 50,000 unclosed pieces, made up for this test; work that grows with the square would take minutes."""
+    begin = time.perf_counter()
+    web_pages.main_text(piece * 50_000, [])
+    assert time.perf_counter() - begin < 20
+
+
+def test_pages_keep_their_own_columns(spark):
+    table = spark.createDataFrame([("http://a.example/", "<p>New", "old", "h", 1, "u")], "url string, html string, text string, host string, part int, unimportant string")
+    row = web_pages.extract_text(table).first()
+    assert (row.text_, row.text, row.host, row.part, row.unimportant) == ("New", "old", "h", 1, "u")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, text string, domain string, toxic int")
