@@ -2,7 +2,8 @@
 
 The filter holds n-gram counts on a logarithmic scale: an n-gram with a count of `STEP`**(j-1) or more
 is entered with each of the numbers 1 to j, and a count is read back by probing 1, 2, 3 and so on until
-the filter says no. Errors are one-sided and rarely more than one step.
+the filter says no. Errors are one-sided and rarely more than one step. Each entry sets four bits in each of
+two 64-bit words, so a probe reads memory in two places only.
 
 All words and all pairs of neighbouring words are entered. Segments are built in parallel and stored.
 Those that fit into `ROUND_BYTES` go to the workers together; a larger filter takes several rounds over
@@ -10,8 +11,10 @@ the texts. Every n-gram lies in the class of its last word, so each round adds i
 and the number of rounds does not change the result.
 
 A word's probability given the word before is its relative frequency, drawn towards what followed that
-word; the counts of a pair weigh against `PRIOR` tokens of plain frequency. Unseen words share the mass
-of words seen once.
+word. The counts of a pair weigh against as many tokens of plain frequency as different words may be
+expected to follow, a number that grows like a power of the first word's count. Unseen words share the mass
+of words seen once. Exact counts of frequent words go along with the filter; no pair counts more often than
+its first word, so a probability never exceeds 1.
 """
 
 from __future__ import annotations
@@ -29,10 +32,11 @@ from quarterlens.llm.words import chunks, mix, split_words, text_bytes
 from quarterlens.session import read_table
 
 STEP = 1.5
-BITS, PROBES = 14, 8
+BITS = 16
 CLASSES = 64
 ROUND_BYTES = 1 << 28
-PRIOR = 500.0
+#: Different words expected after a word that was seen n times: FOLLOWERS * n ** GROWTH.
+FOLLOWERS, GROWTH = 2.0, 0.7
 #: Exact counts go to the workers for words that make up one in this many tokens; others are joined.
 FREQUENT = 1 << 22
 SEGMENT_KEYS = 1 << 20
@@ -51,30 +55,47 @@ def level_value(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, np.sqrt(low * np.maximum(np.ceil(STEP**levels) - 1, low)), 0.0)
 
 
+def _entries(hashes: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two words, out of `size`, where an n-gram is entered with a number, and its bits there."""
+    key, half = hashes + np.uint64(level * int(_PAIR) % (1 << 64)), np.uint64(32)
+    for _ in range(2):
+        key = mix(key)
+        bits = np.zeros(len(key), np.uint64)
+        for skip in range(0, 24, 6):
+            bits |= np.uint64(1) << ((key >> np.uint64(skip)) & np.uint64(63))
+        yield ((key >> half) * size >> half).astype(np.int64), bits
+
+
+def fill_segment(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A Bloom filter, as 64-bit words, of n-grams and their counts."""
+    levels = count_level(counts)
+    words = np.zeros(int(levels.sum()) * BITS // 64 + 1, np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for at, bits in _entries(hashes[levels >= level], level, np.uint64(len(words))):
+            np.bitwise_or.at(words, at, bits)
+    return words
+
+
 class CountFilter:
     """Bloom filter over (n-gram, step). An n-gram's hash alone fixes its class and its segment there; `parts` has the segments of each class."""
 
-    def __init__(self, bits: Sequence[np.ndarray], parts: np.ndarray | None = None) -> None:
-        self.parts = np.array([len(bits)]) if parts is None else parts
+    def __init__(self, segments: Sequence[np.ndarray], parts: np.ndarray | None = None) -> None:
+        self.parts = np.array([len(segments)]) if parts is None else parts
         self.first = np.cumsum(self.parts) - self.parts
-        width = np.array([len(b) for b in bits], np.int64)
-        self.start, self.size, self.bits = np.cumsum(width) - width, (width * 8).astype(np.uint64), np.concatenate(list(bits))
-
-    @staticmethod
-    def places(hashes: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
-        key = mix(hashes + np.asarray(level).astype(np.uint64) * _PAIR)
-        step = mix(key) | np.uint64(1)
-        return np.stack([(key + np.uint64(i) * step) % np.asarray(size, np.uint64) for i in range(PROBES)])
+        width = np.array([len(s) for s in segments], np.int64)
+        self.start, self.size, self.words = np.cumsum(width) - width, width.astype(np.uint64), np.concatenate(list(segments))
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Step of each n-gram's count, 0 if it is not held."""
         out, on, level = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 1
         kind = (hashes % np.uint64(len(self.parts))).astype(np.int64)
         segment = self.first[kind] + ((hashes // np.uint64(CLASSES)) % self.parts[kind].astype(np.uint64)).astype(np.int64)
+        start, size = self.start[segment], self.size[segment]
         while len(on):
-            at = self.places(hashes[on], level, self.size[segment[on]])
-            found = self.bits[self.start[segment[on]] + (at >> np.uint64(3)).astype(np.int64)]
-            on = on[((found >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)]
+            found = np.ones(len(on), bool)
+            for at, bits in _entries(hashes, level, size):
+                found &= self.words[start + at] & bits == bits
+            on, hashes, start, size = on[found], hashes[found], start[found], size[found]
             out[on] = level
             level += 1
         return out
@@ -86,7 +107,6 @@ class Model:
 
     segments: DataFrame
     parts: np.ndarray
-    total: float
     unseen: float
     n_types: int
     exact: np.ndarray
@@ -100,11 +120,11 @@ class Round:
 
     counts: CountFilter
     held: np.ndarray
-    total: float
     unseen: float
     n_types: int
     exact: np.ndarray
     exact_counts: np.ndarray
+    n_tokens: int
 
 
 def rounds(model: Model) -> Iterator[Round]:
@@ -120,10 +140,11 @@ def rounds(model: Model) -> Iterator[Round]:
         filled += width[kind]
     for group in groups:
         held = np.isin(np.arange(CLASSES), group)
-        bits = {(k, i): np.zeros(8, np.uint8) for k in group for i in range(model.parts[k])}
+        bits = {(k, i): np.zeros(1, np.uint64) for k in group for i in range(model.parts[k])}
         for row in model.segments.where(F.col("kind").isin(group)).toLocalIterator():
-            bits[row["kind"], row["part"]] = np.frombuffer(row["bits"], np.uint8)
-        yield Round(CountFilter(list(bits.values()), np.where(held, model.parts, 0)), held, model.total, model.unseen, model.n_types, model.exact, model.exact_counts)
+            bits[row["kind"], row["part"]] = np.frombuffer(row["bits"], np.uint64)
+        yield Round(CountFilter(list(bits.values()), np.where(held, model.parts, 0)), held,
+                    model.unseen, model.n_types, model.exact, model.exact_counts, model.n_tokens)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -184,14 +205,9 @@ def _build_filter(grams: DataFrame) -> tuple[DataFrame, np.ndarray]:
         parts[r["kind"]] = -(-int(r["keys"]) // SEGMENT_KEYS)
 
     def fill(table: pa.Table) -> pa.Table:
-        hashes = table.column("gram").to_numpy().view(np.uint64)
-        levels = count_level(table.column("n").to_numpy())
-        width = int(levels.sum()) * BITS // 8 + 8
-        bits = np.zeros(width * 8, bool)
-        for level in range(1, int(levels.max()) + 1):
-            bits[CountFilter.places(hashes[levels >= level], level, width * 8).ravel().astype(np.int64)] = True
+        words = fill_segment(table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy())
         return pa.table({"kind": table.column("kind").slice(0, 1), "part": table.column("part").slice(0, 1),
-                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+                         "bits": pa.array([words.tobytes()], pa.binary())})
 
     part = F.shiftrightunsigned("gram", CLASSES.bit_length() - 1) % F.lit(parts.tolist())[kind]
     placed = grams.select("gram", "n", kind.alias("kind"), part.cast("int").alias("part"))
@@ -201,46 +217,47 @@ def _build_filter(grams: DataFrame) -> tuple[DataFrame, np.ndarray]:
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from all `texts`; returns the model and the table of exact word counts (gram, n)."""
     words = stored(_counted(texts, lambda tokens: tokens), "word_counts")
-    n_tokens, n_types, once, total = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.sum(_sql_value("n"))).first()
+    n_tokens, n_types, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
     pairs = stored(_counted(texts, lambda tokens: pair_hashes(_before(tokens), tokens)), "pair_counts")
     segments, parts = _build_filter(words.unionAll(pairs))
     frequent = words.where(F.col("n") * FREQUENT >= n_tokens).toArrow()
     exact = frequent.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(exact)
     unseen = min(max(once, 1) / max(n_tokens, 1), 0.5)
-    return Model(segments, parts, total or 1.0, unseen, n_types, exact[order], frequent.column("n").to_numpy()[order], n_tokens), words
+    return Model(segments, parts, unseen, n_types, exact[order], frequent.column("n").to_numpy()[order], n_tokens), words
 
 
-def _sql_value(column: str):
-    """`level_value` of a count, in SQL."""
-    level = F.floor(F.ln(column) / F.lit(float(np.log(STEP))) + 1e-9) + 1
-    low = F.ceil(F.pow(F.lit(STEP), level - 1) - 1e-9)
-    return F.sqrt(low * F.greatest(F.ceil(F.pow(F.lit(STEP), level)) - 1, low))
+def weight(counts: np.ndarray, least: float) -> np.ndarray:
+    """Tokens of plain frequency that the followers of a word weigh against; all words up to `least` are treated alike."""
+    return FOLLOWERS * np.maximum(counts, max(least, 1.0)) ** GROWTH
 
 
 def token_log10(model: Round, tokens: np.ndarray) -> np.ndarray:
     """This round's share of each token's log10 probability given the one before; texts are separated by their ends.
 
-    The shares of all rounds add up to log10((pair + PRIOR * p) / (before + PRIOR)), where p is the token's
-    probability by itself: the first part belongs to the token's class, the second to that of the word before.
+    The shares of all rounds add up to log10((pair + w * p) / (before + w)), where p is the token's
+    probability by itself and w the weight above: the first part belongs to the token's class, the second to
+    that of the word before.
     """
-    before, out = _before(tokens), np.zeros(len(tokens))
-    held = lambda words: np.flatnonzero(model.held[(words % np.uint64(CLASSES)).astype(np.int64)])
-
-    def counts(grams: np.ndarray) -> np.ndarray:
-        kinds, back = np.unique(grams, return_inverse=True)
-        return level_value(model.counts.levels(kinds))[back]
-
-    on = held(tokens)
-    p = (1 - model.unseen) * counts(tokens[on]) / model.total + model.unseen / (model.n_types + 1)
-    out[on] = np.log10(counts(pair_hashes(before[on], tokens[on])) + PRIOR * p)
-    on = held(before)
-    at, known = _in(model.exact, before[on])
-    followed = np.zeros(len(on))
-    followed[known] = model.exact_counts[at[known]]
-    followed[~known] = counts(before[on][~known])
-    out[on] -= np.log10(followed + PRIOR)
+    kinds, now = np.unique(np.append(tokens, END), return_inverse=True)
+    before, now = np.concatenate([now[-1:], now[:-2]]), now[:-1]
+    held = model.held[(kinds % np.uint64(CLASSES)).astype(np.int64)]
+    at, known = _in(model.exact, kinds)
+    # A word without an exact count was seen less often than `most` times.
+    most = model.n_tokens / FREQUENT
+    counts, out = np.full(len(kinds), most), np.zeros(len(tokens))
+    counts[known] = model.exact_counts[at[known]]
+    w, ceiling = weight(counts, most), counts.copy()
+    read = np.flatnonzero(held & ~known)
+    counts[read] = level_value(model.counts.levels(kinds[read]))
+    p = (1 - model.unseen) * counts / max(model.n_tokens, 1) + model.unseen / (model.n_types + 1)
+
+    on = np.flatnonzero(held[now])
+    a, b = before[on], now[on]
+    pairs = np.minimum(level_value(model.counts.levels(pair_hashes(kinds[a], kinds[b]))), ceiling[a])
+    out[on] = np.log10(pairs + w[a] * p[b])
+    on = np.flatnonzero(held[before])
+    out[on] -= np.log10(counts + w)[before[on]]
     return out
 
 

@@ -142,9 +142,10 @@ def test_language_model_holds_all_pairs_in_any_number_of_rounds(spark, monkeypat
     tokens = {i: [None, *t.split(), None] for i, t, _ in rows}
     learnt = [tokens[i] for i, _, held in rows if not held]
     one, two = collections.Counter(w for t in learnt for w in t[1:]), collections.Counter(p for t in learnt for p in zip(t, t[1:]))
-    total, unseen, prior = sum(one.values()), sum(n == 1 for n in one.values()) / sum(one.values()), language_model.PRIOR
+    total, unseen = sum(one.values()), sum(n == 1 for n in one.values()) / sum(one.values())
+    prior = lambda a: language_model.FOLLOWERS * max(one[a], 1) ** language_model.GROWTH
     p = lambda w: (1 - unseen) * one[w] / total + unseen / (len(one) + 1)
-    want = {i: sum(np.log10((two[a, b] + prior * p(b)) / (one[a] + prior)) for a, b in zip(t, t[1:])) for i, t in tokens.items()}
+    want = {i: sum(np.log10((two[a, b] + prior(a) * p(b)) / (one[a] + prior(a))) for a, b in zip(t, t[1:])) for i, t in tokens.items()}
     model = language_model.fit(docs.where("not held_out").select("text"))
     found = {r.doc_id: r.score for r in language_model.score(docs, *model).collect()}
     assert found == pytest.approx(want, rel=0.02)
@@ -153,14 +154,22 @@ def test_language_model_holds_all_pairs_in_any_number_of_rounds(spark, monkeypat
     assert {r.doc_id: r.score for r in language_model.score(docs, *model).collect()} == pytest.approx(found)
 
 
+def test_language_model_gives_no_probability_above_one(spark):
+    """A first word that one other word always follows, at counts that lie low in their step of the filter."""
+    rows = [(i, "los angeles " * 4, False) for i in range(832)] + [(999, "los angeles", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    model = language_model.fit(docs.where("not held_out").select("text"))
+    tokens = np.append(words.split_words(*words.text_bytes(pa.array(["los angeles"]))).hashes, language_model.END)
+    shares = language_model.token_log10(next(language_model.rounds(model[0])), tokens)
+    assert shares.max() <= 0 and shares[1] > -0.05
+    assert all(r.score < 0 for r in language_model.score(docs, *model).collect())
+
+
 def test_count_filter_never_reads_too_low():
     rng = np.random.default_rng(1)
     hashes, counts = words.mix(np.arange(1, 5001, dtype=np.uint64)), rng.integers(1, 10_000, 5000)
     levels = language_model.count_level(counts)
-    bits = np.zeros(int(levels.sum()) * 10 // 8 * 8, bool)
-    for level in range(1, levels.max() + 1):
-        bits[language_model.CountFilter.places(hashes[levels >= level], level, len(bits)).ravel().astype(int)] = True
-    read = language_model.CountFilter(np.packbits(bits, bitorder="little")[None]).levels(hashes)
+    read = language_model.CountFilter([language_model.fill_segment(hashes, counts)]).levels(hashes)
     assert (read >= levels).all() and (read > levels).mean() < 0.05
 
 
