@@ -41,26 +41,28 @@ def _gamma_quantiles() -> list[float]:
     return out
 
 
-def _sample(term: Column, log_weight: Column, draw: Column) -> Column:
-    """Priority and identity of a weighted term in one draw; null where the weight is."""
+def _sample(term: Column, log_weight: Column, draw: Column, gamma: Column, log_gammas: Column) -> Column:
+    """Priority and identity of a weighted term in one draw; null where the weight is.
+
+    `gamma` and `log_gammas` are arrays of the gamma quantiles and their logarithms.
+    """
     h = F.xxhash64(term, draw)
     bits = lambda skip, n: F.shiftrightunsigned(h, skip).bitwiseAND((1 << n) - 1)
-    quantiles = _gamma_quantiles()
-    step = F.lit(quantiles)[bits(0, 9).cast("int")]
+    step = gamma[bits(0, 9).cast("int")]
     shift = (bits(9, 23) + 0.5) / F.lit(float(1 << 23))
     # The lowest part decides between many words, so there the variate follows its density, x for small x.
     rare = F.ln((bits(32, 23) + 0.5) / F.lit(float(1 << 22) * LEVELS)) / 2
     part = bits(55, 9).cast("int")
-    log_gamma = F.when(part == 0, rare).otherwise(F.lit([log(q) for q in quantiles])[part])
+    log_gamma = F.when(part == 0, rare).otherwise(log_gammas[part])
     level = F.floor(log_weight / step + shift)
     scaled = ((log_gamma - step * (level - shift + 1) + 128) * F.lit(float(1 << 23))).cast("long")
     return F.shiftleft(scaled, 32).bitwiseOR((F.shiftrightunsigned(h, 16) + level * 0x9E3779B1).bitwiseAND(0xFFFFFFFF))
 
 
 def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
-    """Samples of several texts per row: `key`, and for each side an array of SAMPLES longs named by it.
+    """Samples of several texts per row: `key`, and for each side an array of SAMPLES integers named by it.
 
-    `sides` maps a name to its text column. Rows of a key must be one row, or copies of one. Texts
+    `sides` maps a name to its text column. A key must have one row only. Texts
     without words have null samples; keys without any word have no row.
     """
     words = [F.struct(F.lit(i).alias("side"), F.lower(c).alias("text")) for i, c in enumerate(sides.values())]
@@ -70,9 +72,12 @@ def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
     weights = each.groupBy(key, "term").agg(*(F.ln(times(i)).alias(f"w{i}") for i in range(len(sides))))  # null for a word that one side lacks
     weights = weights.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
     draws = [F.col("turn") * TOGETHER + k for k in range(TOGETHER)]
-    lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), draw)).alias(f"s{i}_{k}") for i in range(len(sides)) for k, draw in enumerate(draws)]
+    quantiles = _gamma_quantiles()
+    tables = F.lit(quantiles), F.lit([log(q) for q in quantiles])
+    lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), draw, *tables)).alias(f"s{i}_{k}") for i in range(len(sides)) for k, draw in enumerate(draws)]
     flat = weights.groupBy(key, "turn").agg(*lowest)
-    turns = flat.select(key, F.struct("turn", *(F.array(*(f"s{i}_{k}" for k in range(TOGETHER))).alias(f"s{i}") for i in range(len(sides)))).alias("part"))
+    identity = lambda c: F.shiftright(F.shiftleft(c, 32), 32).cast("int")  # the lower half; priorities are no longer needed
+    turns = flat.select(key, F.struct("turn", *(F.array(*(identity(f"s{i}_{k}") for k in range(TOGETHER))).alias(f"s{i}") for i in range(len(sides)))).alias("part"))
     parts = turns.groupBy(key).agg(F.array_sort(F.collect_list("part")).alias("parts"))
     return parts.select(key, *(F.flatten(F.col(f"parts.s{i}")).alias(name) for i, name in enumerate(sides)))
 
@@ -84,7 +89,7 @@ def likeness(a: str, b: str) -> Column:
 
 def as_text(column: str) -> Column:
     """Eight hexadecimal digits per sample; zeros for a text without words."""
-    digits = F.transform(column, lambda x: F.lpad(F.lower(F.hex(F.coalesce(x, F.lit(0)).bitwiseAND(0xFFFFFFFF))), 8, "0"))
+    digits = F.transform(column, lambda x: F.lpad(F.lower(F.hex(F.coalesce(x, F.lit(0)).cast("long").bitwiseAND(0xFFFFFFFF))), 8, "0"))
     return F.array_join(digits, "")
 
 
@@ -98,22 +103,22 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    sizes = docs.groupBy("doc_id", "key").agg(F.max(F.char_length("text")).cast("long").alias("n_chars"))
+    sizes = docs.groupBy("doc_id", "key").agg(F.max(F.char_length("text")).cast("long").alias("n_chars"), F.count("*").cast("int").alias("copies"))
     order, total = number_rows(sizes, "doc_id", "key", name="row")
     after = order.select(F.col("key").alias("next"), F.pmod(F.col("row") - 1, F.lit(max(total, 1))).alias("row"))
-    order = stored(order.join(after, "row").select("doc_id", "key", "next", "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("cut")), "document_order")
+    order = stored(order.join(after, "row").drop("row"), "document_order")
 
-    bodies = docs.select("key", "text")
-    givers = order.select(F.col("next").alias("key"), F.col("key").alias("to"), "n_chars", "cut")
+    bodies = docs.groupBy("key").agg(F.first("text").alias("text"))
+    givers = order.select(F.col("next").alias("key"), F.col("key").alias("to"), "n_chars", F.floor(F.col("n_chars") / 4).cast("int").alias("cut"))
     heads = bodies.join(givers, "key").select(F.col("to").alias("key"), "n_chars", "cut", F.expr("left(text, cut)").alias("head"))
     both = bodies.join(heads, "key").select("key", "text", F.concat(F.expr("left(text, cast(n_chars - cut as int))"), "head").alias("edited"))
-    digests = both.select("key", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")).distinct()
-    # One job for both, so that they share one shuffle of the texts.
-    found = stored(digests.join(samples(both, "key", {"own": "text", "changed": "edited"}), "key", "left"), "text_samples")
+    digests = both.select("key", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    # One job for all, so that they share one shuffle of the texts.
+    found = stored(order.join(digests, "key").join(samples(both, "key", {"own": "text", "changed": "edited"}), "key", "left"), "text_samples")
 
-    nothing = F.array(*[F.lit(None).cast("long")] * SAMPLES)
-    rows = order.join(found, "key").join(found.select(F.col("key").alias("next"), F.col("own").alias("following")), "next", "left")
+    rows = found.join(found.select(F.col("key").alias("next"), F.col("own").alias("following")), "next")
+    nothing = F.array_repeat(F.lit(None).cast("int"), SAMPLES)
     rows = rows.withColumns({c: F.coalesce(c, nothing) for c in ("own", "changed", "following")})
-    rows = rows.select("key", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select("doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
                        likeness("own", "changed").alias("near_edited"), likeness("own", "following").alias("near_next"))
-    return docs.select("doc_id", "key").join(rows, "key").drop("key")

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows made up for these tests, odd rows included."""
 
 import collections
+import hashlib
 import random
 import re
 import time
@@ -184,6 +185,22 @@ def test_fingerprints_estimate_weighted_similarity(spark, tmp_path):
     assert found[200].near_next == 1.0 and found[201].near_next == 0.0 and found[200].fingerprint == found[201].fingerprint
 
 
+def test_fingerprints_of_repeated_rows_and_edited_texts(spark, tmp_path):
+    """One row three times, and its text again under the next doc_id."""
+    rng = random.Random(41)
+    text = "often often often seldom " + prose(rng, 60, 60)
+    rows = [(0, text)] * 3 + [(1, text), (2, "é" * 7), (3, None), (4, prose(rng, 50))]
+    save(spark.createDataFrame(rows, "doc_id long, text string"), tmp_path, "documents")
+    found = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [i for i, _ in rows]
+    assert len({r.fingerprint for r in found if r.doc_id < 2}) == 1 and {r.near_next for r in found if r.doc_id == 0} == {1.0}
+    texts = {i: t or "" for i, t in rows}
+    for r in found:
+        own, after = texts[r.doc_id], texts[(r.doc_id + 1) % 5]
+        edited = own[: len(own) - len(own) // 4] + after[: len(own) // 4]
+        assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+
+
 def test_fingerprints_estimate_single_pairs(spark, tmp_path):
     """Every estimate lies within five standard errors of 64 samples, and their errors are as large as those in all."""
     rng = random.Random(31)
