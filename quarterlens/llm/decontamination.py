@@ -8,7 +8,8 @@ that keep, for each word, their highest contribution; a block is opened only if
 the passage's words reach the threshold, so pruning never loses an item. Each item found is then
 verified: its question and its answer must both occur in the passage, by five-word shingles.
 
-The items are the smaller side and go to the workers in groups of `ITEMS_AT_ONCE`, one pass each.
+The items are the smaller side and go to the workers in groups of `ITEMS_AT_ONCE`, one pass each. Word
+rarity and mean length are those of all items, so the groups do not change a score.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarterlens.llm.words import Words, chunks, shingle_hashes, split_words, text_bytes
+from quarterlens.llm.tables import stored
+from quarterlens.llm.words import Words, chunks, sets_by_text, shingle_hashes, split_words, text_bytes
 from quarterlens.session import read_table
 
 ITEMS_AT_ONCE = 20_000
@@ -62,8 +64,32 @@ def _hashes(text: str) -> np.ndarray:
     return split_words(*text_bytes(pa.array([text]))).hashes
 
 
-def build_index(ids: list, texts: list[str]) -> Index | None:
-    """Index items with at least one word; None if there is none."""
+@dataclass
+class Frequencies:
+    """For a sorted array of word hashes, how many items hold each; the number of all items with words, and their mean length."""
+
+    words: np.ndarray
+    holders: np.ndarray
+    n_items: int
+    mean_length: float
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """Distinct words of each item (text, part): word, part, and length, the item's number of words, in one of its rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, stop in chunks(batch.column("text")):
+                words = split_words(*text_bytes(batch.column("text").slice(begin, stop - begin)))
+                found, owner = sets_by_text(words.hashes, words.doc)
+                first = np.r_[True, owner[1:] != owner[:-1]][: len(owner)]
+                yield pa.record_batch({"word": found.view(np.int64), "part": batch.column("part").slice(begin, stop - begin).take(pa.array(owner)),
+                                       "length": pa.array(words.counts[owner], mask=~first)})
+
+    return items.select("text", "part").mapInArrow(run, "word long, part long, length long")
+
+
+def build_index(ids: list, texts: list[str], among: Frequencies) -> Index | None:
+    """Index items with at least one word, weighed by their words' frequencies `among` all items; None if there is none."""
     kept = [(i, t, h) for i, t in zip(ids, texts) if len(h := _hashes(t or ""))]
     if not kept:
         return None
@@ -72,9 +98,9 @@ def build_index(ids: list, texts: list[str]) -> Index | None:
     vocabulary, word = np.unique(np.concatenate([h for _, _, h in kept]), return_inverse=True)
     pairs, tf = np.unique(word * len(kept) + owner, return_counts=True)
     word, item = pairs // len(kept), pairs % len(kept)
-    df = np.bincount(word, minlength=len(vocabulary))
-    idf = np.log(1 + (len(kept) - df + 0.5) / (df + 0.5))
-    impact = idf[word] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    df = among.holders[np.searchsorted(among.words, vocabulary)]
+    idf = np.log(1 + (among.n_items - df + 0.5) / (df + 0.5))
+    impact = idf[word] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / among.mean_length))
     impact /= np.bincount(item, weights=impact)[item]
     blocks = item // BLOCK
     new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (blocks[1:] != blocks[:-1])])
@@ -156,10 +182,17 @@ def mark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     fields = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"leaks {leak_type}"])
     groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
     out = docs.withColumn("leaks", F.array().cast(leak_type))
-    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
-    for g in range(groups):
-        rows = items.where(group == g).select("item_id", "text").orderBy("item_id", "text").collect()
-        index = build_index([r[0] for r in rows], [r[1] for r in rows])
+    items = items.select("item_id", "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)).alias("part"))
+    words = item_words(items)
+    held = stored(words.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("part").alias("parts"), F.count("length").alias("items"),
+                                            F.sum("length").alias("length")), "item_words")
+    n_items, length = held.agg(F.sum("items"), F.sum("length")).first()
+    for g in range(groups if n_items else 0):
+        rows = items.where(F.col("part") == g).select("item_id", "text").orderBy("item_id", "text").collect()
+        known = held.where(F.array_contains("parts", F.lit(g).cast("long"))).select("word", "n").toArrow()
+        hashes = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        index = build_index([r[0] for r in rows], [r[1] for r in rows], Frequencies(hashes[order], known.column("n").to_numpy()[order], n_items, length / n_items))
         if index is None:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(index)

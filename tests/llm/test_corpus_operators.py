@@ -256,9 +256,41 @@ def test_benchmark_items_are_found_whole_only(spark):
     assert (found[0], found[1], found[2], found[4]) == ([3], [], [], [])
 
 
+def test_benchmark_scores_equal_plain_bm25_in_any_number_of_groups(spark, monkeypatch):
+    """Passages that lack some of an item's words, against BM25 over all items written out."""
+    rng = random.Random(43)
+    items = [prose(rng, rng.randrange(12, 30), 200) + ".\n" + prose(rng, 6, 200) for _ in range(40)] + ["", None]
+    rows = [(i, " ".join(w for w in t.split() if rng.random() < 0.97)) for i, t in enumerate(items[:40])]
+    bags = [collections.Counter(t.split()) for t in items[:40]]
+    df, mean = collections.Counter(w for b in bags for w in b), np.mean([b.total() for b in bags])
+
+    def score(bag, seen):
+        part = lambda w: np.log(1 + (40 - df[w] + 0.5) / (df[w] + 0.5)) * bag[w] * 2.2 / (bag[w] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
+        return sum(part(w) for w in bag if w in seen) / sum(map(part, bag))
+
+    def overlap(part, text):
+        runs = lambda t: {tuple(t[i : i + 5]) for i in range(len(t) - 4)}
+        return len(runs(part) & runs(text)) / len(runs(part))
+
+    want = {}
+    for i, text in rows:
+        for k, bag in enumerate(bags):
+            s, parts = score(bag, set(text.split())), [p.split() for p in items[k].split("\n")]
+            if s >= decontamination.THRESHOLD and min(overlap(p, text.split()) for p in parts) >= decontamination.OVERLAP:
+                want[i, k] = pytest.approx(s)
+    assert 5 < len(want) < 40
+    tables = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for at_once in (20_000, 9):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        assert {(r.doc_id, x.item_id): x.score for r in decontamination.mark_leaks(*tables).collect() for x in r.leaks} == want
+
+
 def test_block_pruning_loses_no_item():
     rng = random.Random(13)
-    index = decontamination.build_index(list(range(300)), [prose(rng, rng.randrange(1, 30), 300) for _ in range(300)])
+    items = [prose(rng, rng.randrange(1, 30), 300) for _ in range(300)]
+    held = [np.unique(words.split_words(*words.text_bytes(pa.array([t]))).hashes) for t in items]
+    among = decontamination.Frequencies(*np.unique(np.concatenate(held), return_counts=True), 300, np.mean([len(t.split()) for t in items]))
+    index = decontamination.build_index(list(range(300)), items, among)
     for _ in range(200):
         terms = np.array(sorted(rng.sample(range(len(index.vocabulary)), 60)))
         score = np.array([index.impact[(index.item == i) & np.isin(np.repeat(np.arange(len(index.vocabulary)), np.diff(index.first)), terms)].sum() for i in range(0, 300, 29)])
