@@ -73,7 +73,9 @@ def samples(texts: DataFrame, key: str, sides: dict[str, str]) -> DataFrame:
     weights = weights.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // TOGETHER - 1))))
     draws = [F.col("turn") * TOGETHER + k for k in range(TOGETHER)]
     quantiles = _gamma_quantiles()
-    tables = F.lit(quantiles), F.lit([log(q) for q in quantiles])
+    # As one string each: every use of an array literal would put LEVELS expressions into the plan.
+    table = lambda values: F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    tables = table(quantiles), table([log(q) for q in quantiles])
     lowest = [F.min(_sample(F.col("term"), F.col(f"w{i}"), draw, *tables)).alias(f"s{i}_{k}") for i in range(len(sides)) for k, draw in enumerate(draws)]
     flat = weights.groupBy(key, "turn").agg(*lowest)
     identity = lambda c: F.shiftright(F.shiftleft(c, 32), 32).cast("int")  # the lower half; priorities are no longer needed
