@@ -1,10 +1,11 @@
-"""Autocorrelation and the KPSS test against plain formulas on made-up series."""
+"""Autocorrelation, the KPSS test and ARIMA fits on made-up series."""
 
 import math
 import random
 
 import pytest
 
+from quarterlens.operators import tsmodels
 from quarterlens.plans import series as S
 
 
@@ -56,3 +57,16 @@ def test_autocorrelation(spark, made_up):
                 assert r["acf"][k - 1] is None
             elif k < len(x):
                 assert r["acf"][k - 1] == pytest.approx(sum(e[t] * e[t - k] for t in range(k, len(x))) / sum(v * v for v in e), abs=1e-12)
+
+
+def test_arima_fits_share_the_steps_of_the_search(made_up, monkeypatch):
+    passes, errors = [], tsmodels._arma_resid
+    monkeypatch.setattr(tsmodels, "_arma_resid", lambda *a: passes.append(1) or errors(*a))
+    alone = [tsmodels.auto_orders([x])[0] for x in made_up]
+    apart = len(passes)
+    passes.clear()
+    together = tsmodels.auto_orders(made_up * 5)
+    assert len(passes) < apart
+    for one, many in zip(alone * 5, together):
+        assert (one and one["order"]) == (many and many["order"])
+        assert one is None or one["aic"] == pytest.approx(many["aic"], rel=1e-9)
