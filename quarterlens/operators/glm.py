@@ -3,9 +3,8 @@
 Each iteration is one Spark aggregation of the weighted cross products XᵀWX and the
 score Xᵀ(y − p); only those p×p sums reach the driver, which solves the small
 system. Many related models (stepwise candidates, nested models, cross-validation
-folds, profile-likelihood constraints) are fitted together: every row is fanned out
-to a fixed, small number of model configurations and the sums are grouped by
-configuration, so a whole batch costs one pass over the data per iteration.
+folds, profile-likelihood constraints) are fitted together: each task adds up its rows for
+all models, block by block, so a whole batch costs one pass over the data per iteration.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import os
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +66,46 @@ class LogitFit:
         return rows
 
 
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.fill_null(0.0).to_numpy(zero_copy_only=False)
+
+
+def _known(column: pa.Array) -> np.ndarray:
+    return column.is_valid().to_numpy(zero_copy_only=False)
+
+
+#: Rows that one step of the sums handles, few enough for a processor's cache.
+BLOCK = 2048
+
+
+def _add_sums(total: np.ndarray, specs: list[ModelSpec], betas: list[np.ndarray], x: np.ndarray, known: np.ndarray, y: np.ndarray,
+              labelled: np.ndarray, fold: np.ndarray | None) -> None:
+    """Add rows (columns of ``x``) to each model's log-likelihood, count, score and products of all pairs of terms."""
+    k = len(x)
+    kept = np.ones((len(specs), len(y)))
+    eta = np.zeros_like(kept)
+    for i, (spec, beta) in enumerate(zip(specs, betas)):
+        if fold is not None and spec.holdout_fold is not None:
+            kept[i] = fold != spec.holdout_fold
+        eta[i] = beta @ x[spec.active]
+        for pos, c in spec.fixed.items():
+            eta[i] += c * x[pos]
+    total[:, 1] += kept.sum(axis=1)
+    if not known.all():
+        for i, spec in enumerate(specs):
+            kept[i] *= known[[*spec.active, *spec.fixed]].all(axis=0)
+    small = np.exp(-np.abs(eta))
+    one = 1.0 + small
+    p = np.where(eta >= 0, 1.0, small) / one
+    used = kept * labelled
+    total[:, 0] += np.sum((y * eta - np.maximum(eta, 0.0) - np.log(one)) * used, axis=1)
+    total[:, 2:2 + k] += ((y - p) * used) @ x.T
+    weight, at = small / one ** 2 * kept, 2 + k
+    for i in range(k):
+        total[:, at:at + k - i] += (weight * x[i]) @ x[i:].T if len(specs) < k else weight @ (x[i] * x[i:]).T
+        at += k - i
+
+
 class Design:
     """A cached design: label ``y`` (0/1), term columns ``x0..x{k-1}`` and an optional fold."""
 
@@ -83,52 +123,37 @@ class Design:
     def index(self, name: str) -> int:
         return self.names.index(name)
 
-    def _eta(self, specs: list[ModelSpec], betas: list[np.ndarray]) -> Column:
-        eta = None
-        for k, (spec, beta) in enumerate(zip(specs, betas)):
-            e = F.lit(0.0)
-            for pos, b in zip(spec.active, beta):
-                e = e + F.lit(float(b)) * F.col(f"x{pos}")
-            for pos, c in spec.fixed.items():
-                e = e + F.lit(float(c)) * F.col(f"x{pos}")
-            eta = F.when(F.col("cfg") == k, e) if eta is None else eta.when(F.col("cfg") == k, e)
-        return eta
-
-    def _weight(self, specs: list[ModelSpec]) -> Column:
-        w = F.lit(1.0)
-        if not self.has_fold:
-            return w
-        for k, spec in enumerate(specs):
-            if spec.holdout_fold is not None:
-                w = F.when((F.col("cfg") == k) & (F.col("fold") == spec.holdout_fold), F.lit(0.0)).otherwise(w)
-        return w
-
     def _pass(self, specs: list[ModelSpec], betas: list[np.ndarray]):
-        used = sorted({p for s in specs for p in s.active})
-        staged = self.df.withColumn("cfg", F.explode(F.array(*[F.lit(k) for k in range(len(specs))])))
-        eta = self._eta(specs, betas)
-        staged = staged.withColumn("eta", eta).withColumn("wt", self._weight(specs))
-        p = 1.0 / (1.0 + F.exp(-F.col("eta")))
-        softplus = F.greatest(F.col("eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("eta"))))
-        staged = staged.withColumn("p", p).withColumn("w", F.col("p") * (1 - F.col("p")) * F.col("wt"))
-        aggs = [F.sum(F.col("wt") * (F.col("y") * F.col("eta") - softplus)).alias("ll"),
-                F.sum("wt").alias("n")]
-        for a_i, a in enumerate(used):
-            aggs.append(F.sum(F.col("wt") * (F.col("y") - F.col("p")) * F.col(f"x{a}")).alias(f"g{a}"))
-            for b in used[a_i:]:
-                aggs.append(F.sum(F.col("w") * F.col(f"x{a}") * F.col(f"x{b}")).alias(f"h{a}_{b}"))
-        rows = {r["cfg"]: r for r in staged.groupBy("cfg").agg(*aggs).collect()}
+        """(log-likelihood, rows, score, information matrix) of every spec at its coefficients.
+
+        A row without a value in a term of a model adds nothing to that model's sums."""
+        names, with_fold = [f"x{i}" for i in range(len(self.names))], self.has_fold
+
+        k = len(names)
+        width = 2 + k + k * (k + 1) // 2
+
+        def add(batches):
+            total = np.zeros((len(specs), width))
+            for batch in batches:
+                x = np.stack([_numbers(batch.column(c)) for c in names])
+                known = np.stack([_known(batch.column(c)) for c in names])
+                y, labelled = _numbers(batch.column("y")), _known(batch.column("y"))
+                fold = batch.column("fold").fill_null(-1).to_numpy(zero_copy_only=False) if with_fold else None
+                for start in range(0, len(y), BLOCK):
+                    part = slice(start, start + BLOCK)
+                    _add_sums(total, specs, betas, x[:, part], known[:, part], y[part], labelled[part], fold[part] if with_fold else None)
+            cfg, at = np.divmod(np.arange(total.size, dtype="int32"), np.int32(width))
+            yield pa.RecordBatch.from_arrays([pa.array(cfg), pa.array(at), pa.array(total.ravel())], names=["cfg", "at", "v"])
+
+        total = np.zeros((len(specs), width))
+        for r in self.df.mapInArrow(add, "cfg int, at int, v double").groupBy("cfg", "at").agg(F.sum("v").alias("v")).collect():
+            total[r["cfg"], r["at"]] = r["v"]
         out = []
-        for k, spec in enumerate(specs):
-            r = rows[k]
-            act = spec.active
-            g = np.array([r[f"g{a}"] for a in act], dtype=float)
-            h = np.empty((len(act), len(act)))
-            for i, a in enumerate(act):
-                for j, b in enumerate(act):
-                    lo, hi = (a, b) if a <= b else (b, a)
-                    h[i, j] = r[f"h{lo}_{hi}"]
-            out.append((float(r["ll"]), int(round(r["n"])), g, h))
+        for spec, sums in zip(specs, total):
+            h = np.empty((k, k))
+            h[np.triu_indices(k)] = sums[2 + k:]
+            h.T[np.triu_indices(k)] = sums[2 + k:]
+            out.append((float(sums[0]), int(round(sums[1])), sums[2:2 + k][spec.active], h[np.ix_(spec.active, spec.active)]))
         return out
 
     def fit_many(self, specs: list[ModelSpec], betas: list[np.ndarray] | None = None) -> list[LogitFit]:

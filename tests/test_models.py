@@ -88,3 +88,22 @@ def test_exact_sample_sizes_and_order_independence(spark):
         assert counts[g] == (7 * n + 5) // 10
     assert sorted(r[0] for r in a.where("s").select("id").collect()) == \
         sorted(r[0] for r in b.where("s").select("id").collect())
+
+
+def test_models_of_a_batch_share_rows_without_copying_them(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=400)
+    y = (rng.random(400) < 1 / (1 + np.exp(-x))).astype(int)
+    rows = [(float(a) if i % 9 else None, int(b), i % 4) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "x double, y int, fold int")
+    design = G.Design(df, F.col("y"), {"intercept": F.lit(1.0), "x": F.col("x")}, F.col("fold"))
+    monkeypatch.setattr(G.F, "explode", None)
+    fits = design.fit_many([G.ModelSpec([0, 1], holdout_fold=k) for k in range(4)] + [G.ModelSpec([0])])
+    design.unpersist()
+    for k, fit in enumerate(fits[:4]):
+        used = [(a, b) for a, b, fold in rows if a is not None and fold != k]
+        design_matrix, label = np.array([(1.0, a) for a, _ in used]), np.array([b for _, b in used])
+        p = 1 / (1 + np.exp(-design_matrix @ fit.beta))
+        assert np.abs(design_matrix.T @ (label - p)).max() < 1e-6  # the score vanishes at the maximum
+        assert fit.n == 300
+    assert math.isclose(fits[4].beta[0], math.log(y.mean() / (1 - y.mean())), rel_tol=1e-8)
