@@ -70,3 +70,16 @@ def test_arima_fits_share_the_steps_of_the_search(made_up, monkeypatch):
     for one, many in zip(alone * 5, together):
         assert (one and one["order"]) == (many and many["order"])
         assert one is None or one["aic"] == pytest.approx(many["aic"], rel=1e-9)
+
+
+def test_orders_share_the_steps_of_the_search(made_up, monkeypatch):
+    passes, errors = [], tsmodels._arma_resid
+    monkeypatch.setattr(tsmodels, "_arma_resid", lambda *a: passes.append(1) or errors(*a))
+    apart = [tsmodels.fit_arimas(made_up, (p, 1, q)) for p in range(3) for q in range(3)]
+    steps = len(passes)
+    passes.clear()
+    together = tsmodels.fit_best(made_up, [[(p, 1, q) for p in range(3) for q in range(3)]] * len(made_up))
+    assert len(passes) < steps / 2
+    for i, best in enumerate(together):
+        fits = [f[i] for f in apart if f[i] is not None]
+        assert (best and (best["order"], best["aic"])) == (min(((f["order"], f["aic"]) for f in fits), key=lambda f: f[1]) if fits else None)
