@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,6 +24,8 @@ from quarterlens.functions.distributions import norm_sf
 
 MAX_ITER = 60
 TOL = 1e-10
+#: Rows of a large table, about, that give the first coefficients of its models.
+SAMPLE = 20_000
 
 
 @dataclass
@@ -106,6 +109,20 @@ def _add_sums(total: np.ndarray, specs: list[ModelSpec], betas: list[np.ndarray]
         at += k - i
 
 
+def _added(batches: Iterator[pa.RecordBatch], specs: list[ModelSpec], betas: list[np.ndarray], k: int) -> np.ndarray:
+    """Sums of all rows of the batches for each model, over ``k`` terms."""
+    total = np.zeros((len(specs), 2 + k + k * (k + 1) // 2))
+    for batch in batches:
+        x = np.stack([_numbers(batch.column(f"x{i}")) for i in range(k)])
+        known = np.stack([_known(batch.column(f"x{i}")) for i in range(k)])
+        y, labelled = _numbers(batch.column("y")), _known(batch.column("y"))
+        fold = batch.column("fold").fill_null(-1).to_numpy(zero_copy_only=False) if "fold" in batch.schema.names else None
+        for start in range(0, len(y), BLOCK):
+            part = slice(start, start + BLOCK)
+            _add_sums(total, specs, betas, x[:, part], known[:, part], y[part], labelled[part], None if fold is None else fold[part])
+    return total
+
+
 class Design:
     """A cached design: label ``y`` (0/1), term columns ``x0..x{k-1}`` and an optional fold."""
 
@@ -114,7 +131,6 @@ class Design:
         cols = [y.cast("double").alias("y")] + [c.cast("double").alias(f"x{i}") for i, c in enumerate(terms.values())]
         if fold is not None:
             cols.append(fold.cast("int").alias("fold"))
-        self.has_fold = fold is not None
         self.df = df.select(*cols).persist()
 
     def unpersist(self):
@@ -123,31 +139,34 @@ class Design:
     def index(self, name: str) -> int:
         return self.names.index(name)
 
-    def _pass(self, specs: list[ModelSpec], betas: list[np.ndarray]):
-        """(log-likelihood, rows, score, information matrix) of every spec at its coefficients.
-
-        A row without a value in a term of a model adds nothing to that model's sums."""
-        names, with_fold = [f"x{i}" for i in range(len(self.names))], self.has_fold
-
-        k = len(names)
-        width = 2 + k + k * (k + 1) // 2
+    def _total(self, specs: list[ModelSpec], betas: list[np.ndarray]) -> np.ndarray:
+        k = len(self.names)
 
         def add(batches):
-            total = np.zeros((len(specs), width))
-            for batch in batches:
-                x = np.stack([_numbers(batch.column(c)) for c in names])
-                known = np.stack([_known(batch.column(c)) for c in names])
-                y, labelled = _numbers(batch.column("y")), _known(batch.column("y"))
-                fold = batch.column("fold").fill_null(-1).to_numpy(zero_copy_only=False) if with_fold else None
-                for start in range(0, len(y), BLOCK):
-                    part = slice(start, start + BLOCK)
-                    _add_sums(total, specs, betas, x[:, part], known[:, part], y[part], labelled[part], fold[part] if with_fold else None)
-            cfg, at = np.divmod(np.arange(total.size, dtype="int32"), np.int32(width))
+            total = _added(batches, specs, betas, k)
+            cfg, at = np.divmod(np.arange(total.size, dtype="int32"), np.int32(total.shape[1]))
             yield pa.RecordBatch.from_arrays([pa.array(cfg), pa.array(at), pa.array(total.ravel())], names=["cfg", "at", "v"])
 
-        total = np.zeros((len(specs), width))
+        total = np.zeros((len(specs), 2 + k + k * (k + 1) // 2))
         for r in self.df.mapInArrow(add, "cfg int, at int, v double").groupBy("cfg", "at").agg(F.sum("v").alias("v")).collect():
             total[r["cfg"], r["at"]] = r["v"]
+        return total
+
+    def _starts(self, specs: list[ModelSpec]) -> list[np.ndarray]:
+        """First coefficients: those of a few rows if the table is large, which saves most passes over all rows."""
+        zero = [np.array([s.start.get(p, 0.0) for p in s.active]) for s in specs]
+        rows = self.df.count()
+        if rows <= 10 * SAMPLE:
+            return zero
+        few = _FewRows(self.names, self.df.sample(SAMPLE / rows, seed=1).toArrow().to_batches())
+        return [f.beta if f.converged and np.isfinite(f.beta).all() else z for f, z in zip(few.fit_many(specs, zero), zero)]
+
+    def _pass(self, specs: list[ModelSpec], betas: list[np.ndarray]):
+        """(log-likelihood, rows, score, information matrix) of every spec at its coefficients.
+
+        A row without a value in a term of a model adds nothing to that model's sums."""
+        k = len(self.names)
+        total = self._total(specs, betas)
         out = []
         for spec, sums in zip(specs, total):
             h = np.empty((k, k))
@@ -159,7 +178,7 @@ class Design:
     def fit_many(self, specs: list[ModelSpec], betas: list[np.ndarray] | None = None) -> list[LogitFit]:
         """Fits every spec to convergence by damped Newton steps; a step that lowers
         the log-likelihood is halved. Converged specs leave the batch early."""
-        betas = betas or [np.array([s.start.get(p, 0.0) for p in s.active]) for s in specs]
+        betas = betas or self._starts(specs)
         betas = [np.asarray(b, dtype=float).copy() for b in betas]
         done: dict[int, LogitFit] = {}
         best: list[tuple | None] = [None] * len(specs)  # (ll, beta, step) at the last accepted point
@@ -268,6 +287,16 @@ class Design:
         return [(result[(i, -1.0)], result[(i, 1.0)]) for i in range(len(jobs))]
 
 
+class _FewRows(Design):
+    """A design of few rows, held in memory."""
+
+    def __init__(self, names: list[str], batches: list[pa.RecordBatch]):
+        self.names, self.batches = names, batches
+
+    def _total(self, specs: list[ModelSpec], betas: list[np.ndarray]) -> np.ndarray:
+        return _added(self.batches, specs, betas, len(self.names))
+
+
 def save_model(fit: LogitFit, spark: SparkSession, path: str) -> None:
     """Stores a fitted model as a coefficient table with its covariance rows."""
     rows = [(t, float(b), [float(v) for v in fit.cov[i]]) for i, (t, b) in enumerate(zip(fit.terms, fit.beta))]

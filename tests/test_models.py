@@ -107,3 +107,24 @@ def test_models_of_a_batch_share_rows_without_copying_them(spark, monkeypatch):
         assert np.abs(design_matrix.T @ (label - p)).max() < 1e-6  # the score vanishes at the maximum
         assert fit.n == 300
     assert math.isclose(fits[4].beta[0], math.log(y.mean() / (1 - y.mean())), rel_tol=1e-8)
+
+
+def _four_terms(spark, n):
+    """A made-up design: the label depends much on a, a little on b and not on c."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(n, 3))
+    y = rng.random(n) < 1 / (1 + np.exp(1 - 1.5 * x[:, 0] - 0.3 * x[:, 1]))
+    df = spark.createDataFrame([(*map(float, row), int(b)) for row, b in zip(x, y)], "a double, b double, c double, y int")
+    return G.Design(df, F.col("y"), {"intercept": F.lit(1.0)} | {c: F.col(c) for c in "abc"})
+
+
+def test_large_tables_take_few_passes_over_all_rows(spark, monkeypatch):
+    design, passes = _four_terms(spark, 6000), []
+    whole = design.fit()
+    over_all = design._total
+    monkeypatch.setattr(G, "SAMPLE", 500)
+    monkeypatch.setattr(design, "_total", lambda *args: passes.append(1) or over_all(*args))
+    fit = design.fit()
+    design.unpersist()
+    assert np.allclose(fit.beta, whole.beta, rtol=1e-9) and math.isclose(fit.loglik, whole.loglik, rel_tol=1e-12)
+    assert fit.n == 6000 and len(passes) <= 5
