@@ -24,6 +24,8 @@ from quarterlens.functions.distributions import norm_sf
 
 MAX_ITER = 60
 TOL = 1e-10
+#: How many times what a model has yet to gain it must lack before it is ruled out.
+MARGIN = 20
 #: Rows of a large table, about, that give the first coefficients of its models.
 SAMPLE = 20_000
 
@@ -57,6 +59,13 @@ class LogitFit:
     def aic(self) -> float:
         return 2 * len(self.terms) - 2 * self.loglik
 
+    def without(self, dropped: list[str]) -> tuple[list[str], np.ndarray]:
+        """The other terms, and about their coefficients in a model that lacks the dropped ones."""
+        out = [i for i, t in enumerate(self.terms) if t in dropped]
+        keep = [i for i, t in enumerate(self.terms) if t not in dropped]
+        shift = self.cov[np.ix_(keep, out)] @ np.linalg.pinv(self.cov[np.ix_(out, out)]) @ self.beta[out]
+        return [self.terms[i] for i in keep], self.beta[keep] - shift
+
     def coef(self, term: str) -> float:
         return float(self.beta[self.terms.index(term)])
 
@@ -175,18 +184,24 @@ class Design:
             out.append((float(sums[0]), int(round(sums[1])), sums[2:2 + k][spec.active], h[np.ix_(spec.active, spec.active)]))
         return out
 
-    def fit_many(self, specs: list[ModelSpec], betas: list[np.ndarray] | None = None) -> list[LogitFit]:
+    def fit_many(self, specs: list[ModelSpec], betas: list[np.ndarray] | None = None, beat: float | None = None) -> list[LogitFit | None]:
         """Fits every spec to convergence by damped Newton steps; a step that lowers
-        the log-likelihood is halved. Converged specs leave the batch early."""
+        the log-likelihood is halved. Converged specs leave the batch early.
+
+        With ``beat``, only the spec with the least AIC below it is wanted. Others leave as soon as they can't be
+        that one, and are None: half the Newton decrement tells what a fit has yet to gain, and a spec leaves when it
+        lacks more than ``MARGIN`` times as much."""
         betas = betas or self._starts(specs)
         betas = [np.asarray(b, dtype=float).copy() for b in betas]
-        done: dict[int, LogitFit] = {}
+        done: dict[int, LogitFit | None] = {}
         best: list[tuple | None] = [None] * len(specs)  # (ll, beta, step) at the last accepted point
         for it in range(1, MAX_ITER + 1):
             todo = [k for k in range(len(specs)) if k not in done]
             if not todo:
                 break
             results = self._pass([specs[k] for k in todo], [betas[k] for k in todo])
+            if beat is not None:
+                beat = min([beat, *(2 * len(specs[k].active) - 2 * r[0] for k, r in zip(todo, results) if math.isfinite(r[0]))])
             for k, (ll, n, g, h) in zip(todo, results):
                 names = [self.names[p] for p in specs[k].active]
                 prev = best[k]
@@ -204,6 +219,9 @@ class Design:
                 except np.linalg.LinAlgError:
                     step = np.linalg.lstsq(h, g, rcond=None)[0]
                     cov = np.linalg.pinv(h)
+                if beat is not None and 2 * len(step) - 2 * ll - beat > MARGIN * abs(float(g @ step)) + 1e-6 * (1 + abs(beat)):
+                    done[k] = None
+                    continue
                 small = np.max(np.abs(step)) < 1e-9 if len(step) else True
                 flat = prev is not None and abs(ll - prev[0]) < TOL * (1 + abs(ll))
                 if small or (flat and np.max(np.abs(step)) < 1e-6):

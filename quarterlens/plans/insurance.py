@@ -97,7 +97,9 @@ def insurance_response_model(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def insurance_step_aic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backward stepwise removal of term groups while AIC falls; candidates of a step share passes."""
+    """Backward stepwise removal of term groups while AIC falls; candidates of a step share passes.
+
+    Only the candidate with the least AIC is fitted to the end."""
     design = response_design(_policyholders(spark, tables_dir))
     current = dict(TERM_GROUPS)
     fit = design.fit()
@@ -107,12 +109,12 @@ def insurance_step_aic(spark: SparkSession, tables_dir: str) -> DataFrame:
         names = list(current)
         specs, starts = [], []
         for g in names:
-            keep = [t for t in fit.terms if t not in current[g]]
+            keep, start = fit.without(current[g])
             specs.append(G.ModelSpec([design.index(t) for t in keep]))
-            starts.append(np.array([fit.beta[fit.terms.index(t)] for t in keep]))
-        cands = design.fit_many(specs, starts)
-        best_i = min(range(len(names)), key=lambda i: (cands[i].aic, names[i]))
-        if cands[best_i].aic >= fit.aic:
+            starts.append(start)
+        cands = design.fit_many(specs, starts, beat=fit.aic)
+        best_i = min((i for i in range(len(names)) if cands[i]), key=lambda i: (cands[i].aic, names[i]), default=None)
+        if best_i is None or cands[best_i].aic >= fit.aic:
             break
         step += 1
         fit = cands[best_i]

@@ -128,3 +128,15 @@ def test_large_tables_take_few_passes_over_all_rows(spark, monkeypatch):
     design.unpersist()
     assert np.allclose(fit.beta, whole.beta, rtol=1e-9) and math.isclose(fit.loglik, whole.loglik, rel_tol=1e-12)
     assert fit.n == 6000 and len(passes) <= 5
+
+
+def test_only_the_model_with_the_least_aic_is_fitted_to_the_end(spark):
+    design = _four_terms(spark, 3000)
+    fit = design.fit()
+    reduced = [fit.without([c]) for c in "abc"]
+    specs = [G.ModelSpec([design.index(t) for t in keep]) for keep, _ in reduced]
+    found = design.fit_many(specs, [start for _, start in reduced], beat=fit.aic)
+    each = design.fit_many(specs)
+    design.unpersist()
+    assert found[:2] == [None, None] and min(f.aic for f in each) == each[2].aic < fit.aic
+    assert math.isclose(found[2].aic, each[2].aic, rel_tol=1e-12) and np.allclose(found[2].beta, each[2].beta, rtol=1e-8)
