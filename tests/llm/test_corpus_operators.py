@@ -119,6 +119,16 @@ def test_repeated_passages_match_every_window(spark, docs, tmp_path):
     assert collections.Counter(tuple(r) for r in repeated_passages.document_passages(spark, str(tmp_path)).collect()) == want
 
 
+def test_equal_passages_share_one_of_few_anchors():
+    rng = np.random.default_rng(5)
+    passage, left, right = (rng.integers(97, 123, n).astype(np.uint8) for n in (repeated_passages.LENGTH, 3000, 5000))
+    data = np.concatenate([left, passage, right, passage, left[:700]])
+    at, doc = repeated_passages._anchors(data, np.array([0, 6000, len(data)]))
+    first, second = (set((at - start)[(at >= start) & (at < start + repeated_passages.REACH)]) for start in (3000, 8400))
+    assert first & second
+    assert len(at) < len(data) / 100 and set(doc) == {0, 1}
+
+
 def test_language_model_counts_are_exact_and_beat_single_words(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, " ".join("the cat sat on the mat".split() * rng.randrange(1, 9)) + " " + prose(rng, 9, 3000)) for i in range(300)] + [(300, None), (301, "")]
