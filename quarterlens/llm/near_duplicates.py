@@ -17,7 +17,9 @@ comparison per member, not one per pair, and no link between components is lost.
 
 Each document also keeps the parity of its shingles in `LANES` * 64 classes. Two sets differ in at least
 as many shingles as they have classes of different parity, so pairs that differ in too many are
-rejected inside the join, before they become rows. This never rejects a link.
+rejected inside the join, before they become rows. This never rejects a link. There are so many classes that
+shingles seldom share one, so that texts just below the limit are rejected too: in a large group of
+these, pairs grow with the square of its size.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ SHINGLE = 5
 SKETCH = 48
 RUN = 3
 SHORT = 5
-LANES = 4
+LANES = 32
 PARITY = [f"parity_{i}" for i in range(LANES)]
 _END = np.uint64(2**64 - 1)
 
@@ -66,10 +68,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.concatenate([[0], np.cumsum(mix(values), dtype=np.uint64)]).astype(np.uint64)
             ends = np.cumsum(size)
             node = mix(total[ends] - total[ends - size] + size.astype(np.uint64))
-            bit, lane, parity = np.uint64(1) << (values & np.uint64(63)), (values >> np.uint64(6)) % np.uint64(LANES), {}
-            for i, name in enumerate(PARITY):
-                odd = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.where(lane == i, bit, np.uint64(0)))])
-                parity[name] = (odd[ends] ^ odd[ends - size]).view(np.int64)
+            odd, lane = np.zeros(LANES * n, np.uint64), (values >> np.uint64(6)) % np.uint64(LANES)
+            np.bitwise_xor.at(odd, lane.astype(np.int64) * n + owner, np.uint64(1) << (values & np.uint64(63)))
+            parity = dict(zip(PARITY, odd.view(np.int64).reshape(LANES, n)))
             yield pa.record_batch({"doc_id": batch.column("doc_id").slice(begin, n), "text_hash": batch.column("text_hash").slice(begin, n),
                                    "node": node.view(np.int64), "n_shingles": size.astype(np.int64),
                                    "sketch": pa.array([row.tobytes() for row in low], pa.binary()), **parity})

@@ -96,6 +96,20 @@ def test_near_duplicates_in_a_group_of_edited_copies(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == label
 
 
+def test_texts_just_below_the_limit_are_told_apart_without_their_sets(spark):
+    rng = np.random.default_rng(3)
+    text = [f"w{i}" for i in rng.integers(0, 10**6, 600)]
+    near, unlike = list(text), list(text)
+    near[300] = "other"
+    for i in range(20, 600, 42):
+        unlike[i] = "other"
+    sets = spark.createDataFrame([(i, " ".join(t), i) for i, t in enumerate((text, near, unlike))], "doc_id long, text string, text_hash long").mapInArrow(
+        near_duplicates._sketch, "doc_id long, text_hash long, node long, n_shingles long, sketch binary, " + ", ".join(f"{p} long" for p in near_duplicates.PARITY))
+    shapes = sets.select("doc_id", F.struct("n_shingles", *near_duplicates.PARITY).alias("shape"))
+    pairs = shapes.alias("a").join(shapes.alias("b"), F.expr("a.doc_id < b.doc_id")).where(near_duplicates._may_link("a.shape", "b.shape", 85))
+    assert [tuple(r) for r in pairs.select("a.doc_id", "b.doc_id").collect()] == [(0, 1)]
+
+
 def test_near_duplicates_at_eighty_percent(spark, tmp_path):
     """Sets of 4 and 5 shingles that share 4, and longer texts around the limit."""
     rng, rows = random.Random(29), []
